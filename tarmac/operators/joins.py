@@ -1,0 +1,21 @@
+"""Size-checked broadcast joins.
+
+A broadcast copies one side to every executor. It is only safe for a side whose
+size is known to be small, so ``broadcast_if_small`` counts the side (at most
+``max_rows + 1`` rows are read) and falls back to a shuffled join above the bound.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound on rows broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
