@@ -73,13 +73,20 @@ flights AS (
 """
 
 
+def _prefix(ctes: str, select: str) -> str:
+    body = select.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
 def with_star(select: str, match: str = "attributes") -> str:
-    return f"WITH {star_ctes(match)}\n{select}"
+    return _prefix(star_ctes(match), select)
 
 
 def with_current(select: str) -> str:
-    return f"WITH cur AS ({CURRENT_REPORTS_SQL})\n{select}"
+    return _prefix(f"cur AS ({CURRENT_REPORTS_SQL})", select)
 
 
 def with_staged(select: str) -> str:
-    return f"WITH cur AS ({CURRENT_REPORTS_SQL}), staged AS ({STAGED_SQL})\n{select}"
+    return _prefix(f"cur AS ({CURRENT_REPORTS_SQL}), staged AS ({STAGED_SQL})", select)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.plans import analytics
 from tarmac.plans import current as current_plan
 from tarmac.plans import reports
 from tarmac.plans import star as star_plan
@@ -89,3 +90,110 @@ def airport_delay_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_name_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.shared_name_airports(star(spark, tables_dir))
+
+
+# Reports over current rows.
+
+
+def carrier_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_on_time_rate(current_rows(spark, tables_dir))
+
+
+def airport_on_time_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airport_on_time_ranking(current_rows(spark, tables_dir))
+
+
+def carrier_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_monthly_performance(current_rows(spark, tables_dir))
+
+
+def delay_minutes_per_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_minutes_per_flight(current_rows(spark, tables_dir))
+
+
+def cause_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cause_share_by_year(current_rows(spark, tables_dir))
+
+
+def cause_share_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cause_share_by_airport(current_rows(spark, tables_dir))
+
+
+def dominant_cause_by_airport_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.dominant_cause_by_airport_year(current_rows(spark, tables_dir))
+
+
+def airport_delay_yoy_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airport_delay_yoy_all(current_rows(spark, tables_dir))
+
+
+def carrier_delay_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_delay_yoy(current_rows(spark, tables_dir))
+
+
+def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_seasonality(current_rows(spark, tables_dir))
+
+
+def rolling_12_month_delay_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_12_month_delay_rate(current_rows(spark, tables_dir))
+
+
+def carrier_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_market_share(current_rows(spark, tables_dir))
+
+
+def airport_carrier_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.airport_carrier_count(current_rows(spark, tables_dir))
+
+
+def delay_rollup_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_rollup_carrier_year(current_rows(spark, tables_dir))
+
+
+def monthly_national_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_national_series(current_rows(spark, tables_dir))
+
+
+def ytd_delay_vs_prior_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.ytd_delay_vs_prior_year(current_rows(spark, tables_dir))
+
+
+def hub_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hub_concentration(current_rows(spark, tables_dir))
+
+
+def busiest_airport_each_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.busiest_airport_each_month(current_rows(spark, tables_dir))
+
+
+def delay_cause_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_cause_trend(current_rows(spark, tables_dir))
+
+
+def carrier_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_rank_changes(current_rows(spark, tables_dir))
+
+
+def service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.service_gaps(current_rows(spark, tables_dir))
+
+
+def carrier_entry_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.carrier_entry_exit(current_rows(spark, tables_dir))
+
+
+def delay_anomaly_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.delay_anomaly_months(current_rows(spark, tables_dir))
+
+
+def largest_delay_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.largest_delay_reports(current_rows(spark, tables_dir))
+
+
+def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.month_completeness(current_rows(spark, tables_dir))
+
+
+def state_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.state_delay_summary(stage_raw(spark, tables_dir))
