@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import analytics
 from tarmac.plans import current as current_plan
+from tarmac.plans import quality
 from tarmac.plans import reports
 from tarmac.plans import star as star_plan
-from tarmac.session import shared_dir
+from tarmac.session import new_run_dir, shared_dir
 from tarmac.sources import tables
 
 
@@ -197,3 +198,87 @@ def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.state_delay_summary(stage_raw(spark, tables_dir))
+
+
+# Checks of names, labels, reference lists, measures and extracts.
+
+
+def carrier_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.carrier_name_history(current_rows(spark, tables_dir))
+
+
+def airport_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.airport_label_history(current_rows(spark, tables_dir))
+
+
+def airport_rename_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.airport_rename_events(current_rows(spark, tables_dir))
+
+
+def carrier_lookup_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.carrier_lookup_reconcile(current_rows(spark, tables_dir), tables.carrier_lookup(spark, tables_dir))
+
+
+def airport_lookup_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.airport_lookup_reconcile(current_rows(spark, tables_dir), tables.airport_lookup(spark, tables_dir))
+
+
+def delay_sum_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delay_sum_mismatch(current_rows(spark, tables_dir))
+
+
+def cause_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cause_count_mismatch(current_rows(spark, tables_dir))
+
+
+def measure_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.measure_range_violations(current_rows(spark, tables_dir))
+
+
+def extract_publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.extract_publication_lag(
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    )
+
+
+def extract_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.extract_row_count_check(
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    )
+
+
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.report_restatements(
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    )
+
+
+def late_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_report_rows(tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir))
+
+
+def duplicate_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_report_rows(tables.delay_reports(spark, tables_dir))
+
+
+def raw_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.raw_table_shape(tables.delay_reports(spark, tables_dir))
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.preview_rows(tables.delay_reports(spark, tables_dir))
+
+
+def sorted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sorted_reports(tables.delay_reports(spark, tables_dir))
+
+
+def raw_quality_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean and quarantined raw rows to separate outputs; return the quarantine."""
+    out = new_run_dir(spark, "raw_quality")
+    clean, quarantined = quality.raw_quality_quarantine(
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    )
+    clean.write.parquet(f"{out}/clean")
+    quarantined.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
