@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import analytics
 from tarmac.plans import current as current_plan
-from tarmac.plans import quality
+from tarmac.plans import estimates, ingest, models, publishing, quality
 from tarmac.plans import reports
 from tarmac.plans import star as star_plan
 from tarmac.session import new_run_dir, shared_dir
+from tarmac.schemas import RAW_COLUMNS
 from tarmac.sources import tables
 
 
@@ -282,3 +283,83 @@ def raw_quality_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean.write.parquet(f"{out}/clean")
     quarantined.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+# Publishing, export and warehouse load.
+
+
+def _publish(spark: SparkSession, tables_dir: str) -> str:
+    """Publish a fresh star build below the shared folder and return its root."""
+    root = new_run_dir(spark, "star")
+    publishing.publish_star(current_rows(spark, tables_dir), root)
+    return root
+
+
+def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "star")
+    reports = tables.delay_reports(spark, tables_dir)
+    publishing.require_columns(reports, RAW_COLUMNS)
+    _, counts = publishing.publish_star(current_rows(spark, tables_dir), root)
+    return counts
+
+
+def export_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _publish(spark, tables_dir)
+    return publishing.export_staging_csv(publishing.read_star(spark, root), f"{root}/staging_csv")
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _publish(spark, tables_dir)
+    csv_dir = f"{root}/staging_csv"
+    publishing.export_staging_csv(publishing.read_star(spark, root), csv_dir)
+    run = root.rsplit("/", 1)[-1]
+    database = "warehouse_" + "".join(ch if ch.isalnum() else "_" for ch in run)
+    return publishing.load_warehouse(spark, csv_dir, database, f"{root}/warehouse", run)
+
+
+def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star_tables = publishing.read_star(spark, _publish(spark, tables_dir))
+    return publishing.constraint_audit(star_tables.carrier, star_tables.airport)
+
+
+def extract_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every extract into a fresh raw history table and report each extract's landing."""
+    root = new_run_dir(spark, "raw_history")
+    extracts = tables.report_extracts(spark, tables_dir)
+    ingest.ingest_extracts(tables.delay_reports(spark, tables_dir), extracts, root)
+    return ingest.ingest_report(extracts, root)
+
+
+# Approximate, sampled and learned reports.
+
+
+def approx_distinct_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_airports(current_rows(spark, tables_dir))
+
+
+def approx_delay_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_delay_rate_quantiles(current_rows(spark, tables_dir))
+
+
+def approx_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_airports(current_rows(spark, tables_dir))
+
+
+def sampled_cause_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.sampled_cause_shares(current_rows(spark, tables_dir))
+
+
+def airport_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.airport_profile_clusters(current_rows(spark, tables_dir))
+
+
+def delay_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.delay_rate_forecast(current_rows(spark, tables_dir))
+
+
+def cancellation_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.cancellation_rate_model(current_rows(spark, tables_dir))
+
+
+def anomalous_report_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.anomalous_report_detector(current_rows(spark, tables_dir))
