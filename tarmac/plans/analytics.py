@@ -29,7 +29,9 @@ from tarmac.plans.reports import CAUSE_LABELS
 from tarmac.plans.star_sql import with_current, with_staged
 from tarmac.schemas import CAUSE_DELAYS, CAUSE_NAMES
 
-FLIGHTS_AND_DELAYED = all_not_null(["arr_flights", "arr_del15"])
+def flights_and_delayed() -> F.Column:
+    """Rows where both arriving and delayed flights are known."""
+    return all_not_null(["arr_flights", "arr_del15"])
 
 
 def _sum_if(col: str, cond) -> F.Column:
@@ -49,8 +51,8 @@ def carrier_on_time_rate(current: DataFrame) -> DataFrame:
     """Per carrier and year: reports, flights, delayed flights and the on-time share."""
     g = current.groupBy("carrier", "year").agg(
         F.count(F.lit(1)).alias("reports"),
-        _sum_if("arr_flights", FLIGHTS_AND_DELAYED).alias("flights"),
-        _sum_if("arr_del15", FLIGHTS_AND_DELAYED).alias("delayed"),
+        _sum_if("arr_flights", flights_and_delayed()).alias("flights"),
+        _sum_if("arr_del15", flights_and_delayed()).alias("delayed"),
     )
     return g.withColumn("on_time_rate", 1.0 - ratio("delayed", "flights"))
 
@@ -74,8 +76,8 @@ def airport_on_time_ranking(current: DataFrame, min_flights: float = 1000) -> Da
     g = (
         current.groupBy("airport", "year")
         .agg(
-            _sum_if("arr_flights", FLIGHTS_AND_DELAYED).alias("flights"),
-            _sum_if("arr_del15", FLIGHTS_AND_DELAYED).alias("delayed"),
+            _sum_if("arr_flights", flights_and_delayed()).alias("flights"),
+            _sum_if("arr_del15", flights_and_delayed()).alias("delayed"),
         )
         .where(F.col("flights") >= min_flights)
         .withColumn("delay_rate", ratio("delayed", "flights"))
@@ -300,8 +302,8 @@ def rolling_12_month_delay_rate(current: DataFrame) -> DataFrame:
     calendar, so its window partition stays small.
     """
     monthly = current.groupBy("airport", "year", "month").agg(
-        F.coalesce(_sum_if("arr_flights", FLIGHTS_AND_DELAYED), F.lit(0.0)).alias("flights"),
-        F.coalesce(_sum_if("arr_del15", FLIGHTS_AND_DELAYED), F.lit(0.0)).alias("delayed"),
+        F.coalesce(_sum_if("arr_flights", flights_and_delayed()), F.lit(0.0)).alias("flights"),
+        F.coalesce(_sum_if("arr_del15", flights_and_delayed()), F.lit(0.0)).alias("delayed"),
     )
     w = Window.partitionBy("airport").orderBy(month_index()).rangeBetween(-11, 0)
     return monthly.select(
@@ -420,8 +422,8 @@ def monthly_national_series(current: DataFrame) -> DataFrame:
     The running window covers the at most twelve months of one year.
     """
     g = current.groupBy("year", "month").agg(
-        _sum_if("arr_flights", FLIGHTS_AND_DELAYED).alias("flights"),
-        _sum_if("arr_del15", FLIGHTS_AND_DELAYED).alias("delayed"),
+        _sum_if("arr_flights", flights_and_delayed()).alias("flights"),
+        _sum_if("arr_del15", flights_and_delayed()).alias("delayed"),
     )
     ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -589,8 +591,8 @@ def carrier_rank_changes(current: DataFrame) -> DataFrame:
     g = (
         current.groupBy("carrier", "year")
         .agg(
-            _sum_if("arr_flights", FLIGHTS_AND_DELAYED).alias("flights"),
-            _sum_if("arr_del15", FLIGHTS_AND_DELAYED).alias("delayed"),
+            _sum_if("arr_flights", flights_and_delayed()).alias("flights"),
+            _sum_if("arr_del15", flights_and_delayed()).alias("delayed"),
         )
         .where(F.col("flights") != 0)
         .withColumn("on_time_rate", 1.0 - F.col("delayed") / F.col("flights"))
@@ -678,8 +680,8 @@ def delay_anomaly_months(current: DataFrame, z_min: float = 3.0, min_months: int
     monthly = (
         current.groupBy("airport", "year", "month")
         .agg(
-            _sum_if("arr_flights", FLIGHTS_AND_DELAYED).alias("flights"),
-            _sum_if("arr_del15", FLIGHTS_AND_DELAYED).alias("delayed"),
+            _sum_if("arr_flights", flights_and_delayed()).alias("flights"),
+            _sum_if("arr_del15", flights_and_delayed()).alias("delayed"),
         )
         .where(F.col("flights").isNotNull() & (F.col("flights") != 0))
         .withColumn("delay_rate", F.col("delayed") / F.col("flights"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -10,12 +11,23 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return ("~",)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", round(v, 6))
-    if isinstance(v, pd.Timestamp):
-        return ("t", v.tz_localize(None) if v.tzinfo is not None else v)
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, (int, float)) or type(v).__module__ == "numpy":
+        if hasattr(v, "tolist") and not isinstance(v.tolist(), (int, float, bool)):
+            return ("l", tuple(v.tolist()))
+        f = float(v)
+        if math.isnan(f):
+            return ("~",)
+        return ("n", round(f, 6))
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        ts = ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+        if ts == ts.normalize():
+            return ("d", ts.date().isoformat())
+        return ("t", ts.isoformat())
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
     if hasattr(v, "tolist") and not isinstance(v, str):
         return ("l", tuple(v.tolist()))
     if isinstance(v, (list, tuple)):
@@ -27,7 +39,7 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     df = df.astype(object).where(df.notna(), None)
     out = []
     for r in df.itertuples(index=False):
-        out.append(tuple(_norm(pd.Timestamp(v) if hasattr(v, "year") and hasattr(v, "hour") else v) for v in r))
+        out.append(tuple(_norm(v) for v in r))
     return sorted(out, key=repr)
 
 
