@@ -4,7 +4,9 @@ A window ``row_number()`` with no partition moves every row into a single
 partition, and ``monotonically_increasing_id`` leaves gaps. ``sequence_ids``
 range-partitions the rows on the ordering columns, numbers them inside each
 partition, and adds the row count of all earlier partitions as an offset. The
-only data gathered is one count per partition.
+only data gathered is one count per partition. The numbered partitions are
+checkpointed to reliable storage, so a lost executor or a second read cannot
+re-sample different range bounds.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import shared_dir
+
 _PID = "__seq_pid"
 _MID = "__seq_mid"
 
@@ -36,13 +40,17 @@ def sequence_ids(
     give a total order where ids must be reproducible. Ids are BIGINT.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     sort = [_order_column(c) for c in order]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds are sampled each time the exchange runs, so the tagged rows are
+    # checkpointed once: the counts and the ids then read the same partitions.
     ranged = (
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # One row per partition: a bounded table, safe to broadcast.
     offsets = (

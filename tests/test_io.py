@@ -47,9 +47,12 @@ def test_publish_export_load_round_trip(spark, scratch_dir):
     for t, r in second.items():
         assert r.total_rows == 2 * first[t].loaded_rows
     loaded = spark.table(f"`{db}`.`airport`").select("airport", "airport_name", "city", "state")
-    wide = star.airport.where(F.char_length("state") > 10).count()
-    assert first["airport"].rejected_rows == wide
-    kept = star.airport.where(F.char_length("state") <= 10).select("airport", "airport_name", "city", "state")
+    too_wide = (
+        (F.char_length("airport") > 10) | (F.char_length("airport_name") > 100)
+        | (F.char_length("city") > 100) | (F.char_length("state") > 10)
+    )
+    assert first["airport"].rejected_rows == star.airport.where(too_wide).count()
+    kept = star.airport.where(~too_wide).select("airport", "airport_name", "city", "state")
     assert sorted(loaded.distinct().collect()) == sorted(kept.collect())
 
 
