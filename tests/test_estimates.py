@@ -30,7 +30,7 @@ def test_approx_quantiles_rank_error(spark):
         assert r.n == n
         for q, est in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
             exact_rank = math.ceil(q * n)
-            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - est) <= 1e-9]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
 
 
