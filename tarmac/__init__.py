@@ -14,7 +14,7 @@ Layout:
 - ``functions``: column expressions (label parsing, measure cleaning, ratios,
   percent change, the strict dominant-cause rule).
 - ``operators``: generic DataFrame operators (gapless sequence ids, latest
-  version per key, size-checked broadcast, connected components).
+  version per key, ranks inside large groups).
 - ``plans``: the domain jobs, from current rows to reports.
 - ``streaming``: Structured Streaming jobs over arriving extracts.
 - ``tasks``: one function per named job, taking a session and a folder of

@@ -1,5 +1,9 @@
 """Latest version per key, in one aggregation.
 
+``latest_values`` takes each column's value in an aggregate of its own, so Spark drops
+the aggregates, and the scans, of columns that nothing above asks for, and numbers are
+merged by hash without a sort.
+
 Rows of one key may arrive in several versions. ``latest_per_key`` keeps, per
 key, the values of the newest version (largest values of the ``newest`` columns)
 and, for selected text columns, the smallest non-NULL value among that version's
@@ -75,3 +79,17 @@ def latest_per_key(
     carry = [c for c in order if c not in keys and c not in smallest_text]
     aggs = latest_aggregates(df, newest, carry, smallest_text)
     return df.groupBy(*keys).agg(*aggs).select(*latest_columns(carry, smallest_text, order))
+
+
+def latest_values(
+    df: DataFrame, keys: Sequence[str], version: str, smallest_text: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """``latest_per_key`` for one numeric ``version`` column, with columns that can be pruned.
+
+    Copies of a version must agree on all columns outside ``smallest_text``.
+    """
+    newest = (-F.col(version)).alias("rank")
+    aggs = {c: F.max_by(c, version) for c in columns if c not in keys}
+    for t in smallest_text:
+        aggs[t] = F.min(F.struct(newest, F.col(t).isNull().alias("missing"), F.col(t).alias("text")))["text"]
+    return df.groupBy(*keys).agg(*(a.alias(c) for c, a in aggs.items())).select(*columns)

@@ -216,21 +216,16 @@ def dominant_cause_by_airport_year(current: DataFrame) -> DataFrame:
     return sums.select("airport", "year", rule.alias("dominant_cause"))
 
 
-DOMINANT_CAUSE_BY_AIRPORT_YEAR_SQL = with_current("""
-SELECT airport, year,
-  CASE
-    WHEN c > w AND c > n AND c > s AND c > l THEN 'carrier delay'
-    WHEN w > c AND w > n AND w > s AND w > l THEN 'weather delay'
-    WHEN n > c AND n > w AND n > s AND n > l THEN 'nas delay'
-    WHEN s > c AND s > w AND s > n AND s > l THEN 'security delay'
-    WHEN l > c AND l > w AND l > n AND l > s THEN 'late aircraft delay'
-  END AS dominant_cause
-FROM (
-  SELECT airport, year, coalesce(sum(carrier_delay), 0) c, coalesce(sum(weather_delay), 0) w,
-         coalesce(sum(nas_delay), 0) n, coalesce(sum(security_delay), 0) s,
-         coalesce(sum(late_aircraft_delay), 0) l
-  FROM cur GROUP BY airport, year
+DOMINANT_CAUSE_BY_AIRPORT_YEAR_SQL = with_current(f"""
+WITH minutes AS (
+  UNPIVOT (SELECT airport, year, {", ".join(f"coalesce({c}, 0) AS {c}" for c in CAUSE_DELAYS)} FROM cur)
+  ON {", ".join(CAUSE_DELAYS)} INTO NAME cause VALUE amount
+), ranked AS (
+  SELECT airport, year, cause, rank() OVER (PARTITION BY airport, year ORDER BY sum(amount) DESC) AS place
+  FROM minutes GROUP BY airport, year, cause
 )
+SELECT airport, year, CASE WHEN count(*) = 1 THEN replace(any_value(cause), '_', ' ') END AS dominant_cause
+FROM ranked WHERE place = 1 GROUP BY airport, year
 """)
 
 

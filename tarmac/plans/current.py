@@ -12,34 +12,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import broadcast_if_small
-from tarmac.operators.latest import latest_per_key
+from tarmac.operators.latest import latest_values
 from tarmac.schemas import RAW_COLUMNS, REPORT_KEY
+from tarmac.sources.publish import build_dir, commit_build, has_build, new_build_id, read_published, write_table
 
 CURRENT_COLUMNS = [*RAW_COLUMNS, "published_at"]
 
 
 def listed_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Raw rows of listed extracts, with the extract's publication time."""
-    published = broadcast_if_small(extracts.select("extract_id", "published_at"))
-    return reports.join(published, "extract_id", "inner").select(*CURRENT_COLUMNS)
+    """Raw rows of listed extracts, with the extract's publication time and ``version``.
+
+    ``version`` orders extracts by publication time, then id: 19 digits are kept for the id.
+    """
+    published = F.unix_micros("published_at").cast("decimal(19,0)") * F.lit(str(10**19)).cast("decimal(20,0)")
+    version = (published + F.col("extract_id").cast("decimal(19,0)")).cast("decimal(38,0)")
+    return reports.join(extracts.select("extract_id", "published_at", version.alias("version")), "extract_id")
 
 
 def current_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
     """Merge all delivered extracts into one row per report key.
 
     Where copies of the winning extract differ in carrier_name or airport_name,
-    the smallest non-NULL text (binary order) is kept.
+    the smallest non-NULL text (binary order) is kept. Only the raw columns that the
+    caller goes on to use are read.
     """
-    return latest_per_key(
+    return latest_values(
         listed_reports(reports, extracts),
         keys=REPORT_KEY,
-        newest=["published_at", "extract_id"],
+        version="version",
         smallest_text=["carrier_name", "airport_name"],
         columns=CURRENT_COLUMNS,
     )
 
 
+def upsert_extracts(reports: DataFrame, extracts: DataFrame, root: str) -> DataFrame:
+    """Merge the raw rows of some extracts into the current table stored under ``root``.
+
+    The merged table is published as a new build and returned. A row wins if its extract
+    was published later than that of the stored row, so extracts may come in any order
+    or all at once, and applying one again changes nothing.
+    """
+    spark, new = reports.sparkSession, current_reports(reports, extracts)
+    if has_build(spark, root):
+        stored = read_published(spark, root, "current")
+        new = current_reports(
+            stored.drop("published_at").unionByName(new.drop("published_at")),
+            stored.select("extract_id", "published_at").union(new.select("extract_id", "published_at")).distinct(),
+        )
+    build = new_build_id()
+    table = write_table(new, f"{build_dir(root, build)}/current")
+    commit_build(spark, root, build, {"current": table.count()})
+    return table
+
+
 def month_start(year: str = "year", month: str = "month"):
     """First day of the report's month."""
     return F.make_date(F.col(year), F.col(month), F.lit(1))

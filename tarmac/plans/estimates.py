@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.measures import all_not_null, ratio, sum_or_zero
 from tarmac.plans.analytics import _unpivot_causes
 from tarmac.plans.star_sql import with_current
-from tarmac.schemas import CAUSE_DELAYS
+from tarmac.schemas import CAUSE_DELAYS, REPORT_KEY
 
 
 def approx_distinct_airports(current: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -85,13 +85,22 @@ WHERE flights_est >= 0.01 * t
 """)
 
 
-def sampled_cause_shares(current: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Each year's delay-cause shares estimated from a Bernoulli sample of current reports.
+def sample_reports(reports: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """All raw rows of a random ``fraction`` of the report keys, chosen by a hash of the key.
+
+    Every version of a chosen report is kept, so the sample can be merged like the whole,
+    and the same seed always chooses the same reports.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *REPORT_KEY), F.lit(1_000_000))
+    return reports.where(draw < int(fraction * 1_000_000))
+
+
+def sampled_cause_shares(sample: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """Each year's delay-cause shares estimated from current rows of a ``fraction`` of all reports.
 
     Returns per year and cause the sampled reports, the minutes scaled up by
     ``1 / fraction`` and the estimated share.
     """
-    sample = current.sample(withReplacement=False, fraction=fraction, seed=seed)
     sums = sample.groupBy("year").agg(
         F.count(F.lit(1)).alias("sampled_reports"), *[sum_or_zero(c).alias(c) for c in CAUSE_DELAYS]
     )

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tarmac.plans import star as star_plan
 from tarmac.schemas import EXPORT_FILES, EXPORT_HEADERS, RAW_COLUMNS, WAREHOUSE_TABLES
-from tarmac.sources.publish import build_dir, commit_build, new_build_id, read_published, write_table
+from tarmac.sources.publish import build_dir, commit_build, latest_build, new_build_id, read_published, write_table
 
 STAR_TABLES = ["carrier", "airport", "date", "flights"]
 BUILD_OUTPUTS = [*STAR_TABLES, "quarantine", "lost_rows"]
@@ -73,8 +73,6 @@ class PublishedStar:
 
 def read_star(spark: SparkSession, root: str, build_id: str | None = None) -> PublishedStar:
     """The four star tables of one build (default: the latest committed)."""
-    from tarmac.sources.publish import latest_build
-
     bid = build_id or latest_build(spark, root)
     return PublishedStar(*[read_published(spark, root, t, bid) for t in STAR_TABLES])
 
@@ -97,20 +95,29 @@ def export_staging_csv(star: PublishedStar, out_dir: str) -> DataFrame:
     Values holding a delimiter, quote or line break are quoted with doubled
     quotes, so every value reads back exactly. Each output is a folder of part
     files, each with one header line. Returns file_name and data_rows per file.
+
+    Each export goes to a folder of its own below ``out_dir`` and is committed as a
+    whole; ``latest_export`` gives the one that replaces all before it.
     """
-    spark = star.carrier.sparkSession
+    spark, export = star.carrier.sparkSession, new_build_id()
     counts = []
     for table in ["flights", "carrier", "airport", "date"]:
         df = getattr(star, table)
         renames = EXPORT_HEADERS.get(table, {})
         df = df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
-        path = f"{out_dir.rstrip('/')}/{EXPORT_FILES[table]}"
+        path = f"{build_dir(out_dir, export)}/{EXPORT_FILES[table]}"
         df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
         back = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
         counts.append((EXPORT_FILES[table], back.count()))
+    commit_build(spark, out_dir, export, dict(counts))
     return spark.createDataFrame(counts, "file_name STRING, data_rows BIGINT")
 
 
+def latest_export(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest complete export below ``out_dir``."""
+    return build_dir(out_dir, latest_build(spark, out_dir))
+
+
 # Warehouse load.
 
 

@@ -1,7 +1,7 @@
 """Data-quality checks over raw rows, current rows, extracts and reference lists.
 
 Checks are aggregations and joins that run where the data lies. Reference lists
-(the carrier list, the extract list) join through size-checked broadcasts; the
+(the carrier list, the extract list) join in the way that Spark picks by their size; the
 airport list grows with the data and joins by a shuffled equi-join on code and
 label, with the validity range applied as a join condition.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.labels import label_city, label_name, label_parses, label_state
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.keys import sequence_ids
 from tarmac.plans.current import listed_reports, month_start
 from tarmac.plans.star_sql import with_current
@@ -110,14 +109,12 @@ SELECT airport, first AS change_month, old_label, label AS new_label FROM (
 def carrier_lookup_reconcile(current: DataFrame, lookup: DataFrame) -> DataFrame:
     """Reported (carrier, name, year) triples that no carrier-list row covers, with the reason."""
     triples = current.groupBy("carrier", "carrier_name", "year").agg(F.count(F.lit(1)).alias("reports"))
-    ref = broadcast_if_small(
-        lookup.select(
-            F.col("carrier").alias("_c"),
-            F.col("carrier_name").alias("_n"),
-            F.col("first_year").alias("_f"),
-            F.col("last_year").alias("_l"),
-        ).distinct()
-    )
+    ref = lookup.select(
+        F.col("carrier").alias("_c"),
+        F.col("carrier_name").alias("_n"),
+        F.col("first_year").alias("_f"),
+        F.col("last_year").alias("_l"),
+    ).distinct()
     joined = triples.join(ref, triples["carrier"] == ref["_c"], "left")
     same_name = F.col("_n") == F.col("carrier_name")
     in_years = (F.col("_f") <= F.col("year")) & (F.col("_l").isNull() | (F.col("year") <= F.col("_l")))
@@ -372,7 +369,7 @@ def report_restatements(reports: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def late_report_rows(reports: DataFrame, extracts: DataFrame) -> DataFrame:
     """Report keys first delivered in an extract scheduled for a later month than their own."""
-    sched = broadcast_if_small(extracts.select("extract_id", "published_at", "period_month"))
+    sched = extracts.select("extract_id", "published_at", "period_month")
     listed = reports.select(*REPORT_KEY, "extract_id").join(sched, "extract_id")
     first = listed.groupBy(*REPORT_KEY).agg(
         F.min(F.struct(F.col("published_at"), F.col("extract_id"), F.col("period_month"))).alias("f")
@@ -440,7 +437,7 @@ WHOLE_MEASURES = ["arr_flights", "arr_del15", "arr_cancelled", "arr_diverted", "
 
 def quality_reasons(reports: DataFrame, extracts: DataFrame) -> DataFrame:
     """Every raw row with ``reasons``: the names of the validity rules it breaks, ascending."""
-    listed = broadcast_if_small(extracts.select(F.col("extract_id").alias("_eid")).distinct())
+    listed = extracts.select(F.col("extract_id").alias("_eid")).distinct()
     rows = reports.join(listed, reports["extract_id"] == listed["_eid"], "left")
     nulls = [F.col(m).isNull() for m in MEASURES]
     n_null = reduce(add, [c.cast("int") for c in nulls])

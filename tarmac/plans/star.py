@@ -2,9 +2,7 @@
 
 Dimension ids are dense 1..n in a fixed order and the fact's ids are 1..N in
 date order; all are assigned with ``sequence_ids``, which never gathers the rows
-in one task. Dimensions join the fact through size-checked broadcasts and fall
-back to shuffled joins when they outgrow the bound (airports grow with the data;
-carriers and months do not).
+in one task. Spark chooses how dimensions join the fact by their size at run time.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import label_city, label_name, label_parses, label_state
 from tarmac.functions.measures import clean_count
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.keys import sequence_ids, small_sequence_ids
 from tarmac.plans.current import month_start
 from tarmac.schemas import FACT_COLUMNS, FACT_MEASURES, STAGED_COLUMNS
@@ -101,7 +98,12 @@ def _airport_join(staged: DataFrame, airports: DataFrame, match: str) -> DataFra
         )
     elif match != MATCH_CODE:
         raise ValueError(f"match must be '{MATCH_ATTRIBUTES}' or '{MATCH_CODE}', not {match!r}")
-    return staged.join(broadcast_if_small(dim), cond, "inner").drop("_a", "_an", "_ac", "_as")
+    return staged.join(dim, cond, "inner").drop("_a", "_an", "_ac", "_as")
+
+
+def matched_rows(staged: DataFrame, airports: DataFrame, match: str = MATCH_ATTRIBUTES) -> DataFrame:
+    """The staged rows that survive the airport lookup."""
+    return _airport_join(staged, airports, match)
 
 
 def date_dimension(matched: DataFrame) -> DataFrame:
@@ -137,20 +139,22 @@ def flights_fact(
     dates: DataFrame | None = None,
     match: str = MATCH_ATTRIBUTES,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    numbered: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Resolve carrier, airport and month keys, number rows in date order, clean measures.
 
     ``match='attributes'`` keeps a row only when its airport code, name, city and
     state equal its code's dimension row; ``match='code'`` matches the code alone.
     Returns the fact and the date dimension built over the kept rows (or
-    ``dates`` when given).
+    ``dates`` when given). With ``numbered=False`` the fact has no ``id``, which saves a
+    range-partitioned sort of all rows.
     """
     carrier_dim = carriers.select(
         F.col("id").alias("carrier_id"), F.col("carrier").alias("_c"), F.col("carrier_name").alias("_cn")
     )
     keyed = _airport_join(staged, airports, match)
     keyed = keyed.join(
-        broadcast_if_small(carrier_dim),
+        carrier_dim,
         keyed["carrier"].eqNullSafe(carrier_dim["_c"]) & keyed["carrier_name"].eqNullSafe(carrier_dim["_cn"]),
         "inner",
     )
@@ -160,7 +164,7 @@ def flights_fact(
             dates = materialize(dates)
     date_dim = dates.select(F.col("id").alias("date_id"), F.col("year").alias("_y"), F.col("month").alias("_m"))
     keyed = keyed.join(
-        broadcast_if_small(date_dim),
+        date_dim,
         (keyed["year"] == date_dim["_y"]) & (keyed["month"] == date_dim["_m"]),
         "inner",
     )
@@ -170,6 +174,8 @@ def flights_fact(
         "airport_id",
         *[clean_count(src).alias(name) for name, src in FACT_MEASURES],
     )
+    if not numbered:
+        return cleaned.select(*FACT_COLUMNS[1:]), dates
     fact = sequence_ids(cleaned, ["date_id", "carrier_id", "airport_id"]).select(
         F.col("id").cast("int").alias("id"), *FACT_COLUMNS[1:]
     )
@@ -184,7 +190,7 @@ def lost_airport_rows(staged: DataFrame, airports: DataFrame) -> DataFrame:
         F.col("city").alias("_ac"),
         F.col("state").alias("_as"),
     )
-    joined = staged.join(broadcast_if_small(dim), staged["airport"] == dim["_a"], "inner")
+    joined = staged.join(dim, staged["airport"] == dim["_a"], "inner")
     differs = (
         ~staged["airport_name"].eqNullSafe(dim["dim_airport_name"])
         | ~staged["city"].eqNullSafe(dim["_ac"])
@@ -195,26 +201,23 @@ def lost_airport_rows(staged: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def build_star(
     current: DataFrame,
     match: str = MATCH_ATTRIBUTES,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    numbered: bool = True,
 ) -> Star:
     """Stage the current rows and derive the three dimensions and the fact.
 
     ``materialize`` is applied to the staged rows and to each dimension before
     they are reused, so later steps read them instead of recomputing the whole
-    lineage (pass ``checkpointed``, or a function writing a table).
+    lineage (pass a function that writes a table and reads it back). ``numbered`` is passed on
+    to ``flights_fact``.
     """
     keep = materialize or (lambda df: df)
     staged = stage_raw(current)
     rows = keep(staged.rows)
     carriers = keep(carrier_dimension(rows))
     airports = keep(airport_dimension(rows))
-    fact, dates = flights_fact(rows, carriers, airports, match=match, materialize=keep)
+    fact, dates = flights_fact(rows, carriers, airports, match=match, materialize=keep, numbered=numbered)
     return Star(carriers, airports, dates, fact, rows, staged.quarantine)

@@ -49,6 +49,12 @@ def latest_build(spark: SparkSession, root: str) -> str:
     return found
 
 
+def has_build(spark: SparkSession, root: str) -> bool:
+    """Whether any build has been committed under ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_commits")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_published(spark: SparkSession, root: str, table: str, build_id: str | None = None) -> DataFrame:
     """Read ``table`` of the given build, or of the latest committed one."""
     bid = build_id or latest_build(spark, root)

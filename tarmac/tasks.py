@@ -8,6 +8,8 @@ folder, in a fresh folder per run.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import analytics
@@ -18,6 +20,7 @@ from tarmac.plans import star as star_plan
 from tarmac.session import new_run_dir, shared_dir
 from tarmac.schemas import RAW_COLUMNS
 from tarmac.sources import tables
+from tarmac.sources.publish import write_table
 
 
 def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,32 +29,53 @@ def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def star(spark: SparkSession, tables_dir: str, match: str = star_plan.MATCH_ATTRIBUTES) -> star_plan.Star:
-    shared_dir(spark)
-    return star_plan.build_star(current_rows(spark, tables_dir), match=match, materialize=star_plan.checkpointed)
+def kept_tables(spark: SparkSession, job: str):
+    """A function that writes a DataFrame as a table of this run and reads it back."""
+    root, numbers = new_run_dir(spark, job), count(1)
+    return lambda df: write_table(df, f"{root}/{next(numbers)}")
+
+
+def star(
+    spark: SparkSession, tables_dir: str, match: str = star_plan.MATCH_ATTRIBUTES, numbered: bool = True
+) -> star_plan.Star:
+    return star_plan.build_star(
+        current_rows(spark, tables_dir), match=match, materialize=kept_tables(spark, "star_parts"), numbered=numbered
+    )
 
 
 # Current rows and the star.
 
 
 def current_reports_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_rows(spark, tables_dir)
+    """Merge all extracts into a stored current table and return the table."""
+    return current_plan.upsert_extracts(
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir), new_run_dir(spark, "current")
+    )
 
 
 def stage_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write staged and quarantined rows to separate tables; return the staged ones."""
+    out = new_run_dir(spark, "staged")
+    staged = star_plan.stage_raw(write_table(current_rows(spark, tables_dir), f"{out}/current"))
+    write_table(staged.quarantine, f"{out}/quarantine")
+    return write_table(staged.rows, f"{out}/staged")
+
+
+def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_plan.stage_raw(current_rows(spark, tables_dir)).rows
 
 
 def carrier_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).carrier
+    return star_plan.carrier_dimension(staged_rows(spark, tables_dir))
 
 
 def airport_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).airport
+    return star_plan.airport_dimension(staged_rows(spark, tables_dir))
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star(spark, tables_dir).date
+    staged = staged_rows(spark, tables_dir)
+    return star_plan.date_dimension(star_plan.matched_rows(staged, star_plan.airport_dimension(staged)))
 
 
 def flights_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,35 +87,35 @@ def flights_fact_code_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lost_airport_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star(spark, tables_dir)
-    return star_plan.lost_airport_rows(s.staged, s.airport)
+    staged = staged_rows(spark, tables_dir)
+    return star_plan.lost_airport_rows(staged, star_plan.airport_dimension(staged))
 
 
 # Reports over the star.
 
 
 def busiest_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.busiest_airports(star(spark, tables_dir))
+    return reports.busiest_airports(star(spark, tables_dir, numbered=False))
 
 
 def busiest_airports_each_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.busiest_airports_each_year(star(spark, tables_dir))
+    return reports.busiest_airports_each_year(star(spark, tables_dir, numbered=False))
 
 
 def busiest_airports_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.busiest_airports_by_code(star(spark, tables_dir))
+    return reports.busiest_airports_by_code(star(spark, tables_dir, numbered=False))
 
 
 def dominant_delay_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dominant_delay_cause(star(spark, tables_dir))
+    return reports.dominant_delay_cause(star(spark, tables_dir, numbered=False))
 
 
 def airport_delay_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.airport_delay_yoy(star(spark, tables_dir))
+    return reports.airport_delay_yoy(star(spark, tables_dir, numbered=False))
 
 
 def shared_name_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.shared_name_airports(star(spark, tables_dir))
+    return reports.shared_name_airports(airport_dimension(spark, tables_dir))
 
 
 # Reports over current rows.
@@ -198,7 +222,7 @@ def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.state_delay_summary(stage_raw(spark, tables_dir))
+    return analytics.state_delay_summary(staged_rows(spark, tables_dir))
 
 
 # Checks of names, labels, reference lists, measures and extracts.
@@ -296,7 +320,8 @@ def _publish(spark: SparkSession, tables_dir: str) -> str:
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "star")
+    """Publish the star under one root, where the new build replaces the one before."""
+    root = f"{shared_dir(spark)}/tarmac/published_star"
     reports = tables.delay_reports(spark, tables_dir)
     publishing.require_columns(reports, RAW_COLUMNS)
     _, counts = publishing.publish_star(current_rows(spark, tables_dir), root)
@@ -310,8 +335,8 @@ def export_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _publish(spark, tables_dir)
-    csv_dir = f"{root}/staging_csv"
-    publishing.export_staging_csv(publishing.read_star(spark, root), csv_dir)
+    publishing.export_staging_csv(publishing.read_star(spark, root), f"{root}/staging_csv")
+    csv_dir = publishing.latest_export(spark, f"{root}/staging_csv")
     run = root.rsplit("/", 1)[-1]
     database = "warehouse_" + "".join(ch if ch.isalnum() else "_" for ch in run)
     return publishing.load_warehouse(spark, csv_dir, database, f"{root}/warehouse", run)
@@ -346,7 +371,8 @@ def approx_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_cause_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimates.sampled_cause_shares(current_rows(spark, tables_dir))
+    sample = estimates.sample_reports(tables.delay_reports(spark, tables_dir))
+    return estimates.sampled_cause_shares(current_plan.current_reports(sample, tables.report_extracts(spark, tables_dir)))
 
 
 def airport_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

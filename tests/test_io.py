@@ -38,6 +38,8 @@ def test_publish_export_load_round_trip(spark, scratch_dir):
         "flights.csv": counts["flights"], "carriers.csv": counts["carrier"],
         "airports.csv": counts["airport"], "date.csv": counts["date"],
     }
+    assert dict(publishing.export_staging_csv(star, csv_dir).collect()) == exported  # again, in place of the first
+    csv_dir = publishing.latest_export(spark, csv_dir)
     wh = os.path.join(root, "warehouse")
     db = "wh_" + uuid.uuid4().hex[:8]
     first = {r.table_name: r for r in publishing.load_warehouse(spark, csv_dir, db, wh, "run1").collect()}

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tarmac import tasks
 from tarmac.functions.labels import label_city, label_name, label_parses, label_state
 from tarmac.functions.measures import clean_count, percent_change, round2, strict_argmax_label
 from tarmac.operators.keys import sequence_ids
 from tarmac.operators.latest import latest_per_key
 from tarmac.operators.ranking import rank_within
+from tests.conftest import data_dir
 
 
 def test_sequence_ids_gapless_and_ordered(spark):
@@ -30,9 +32,10 @@ def test_sequence_ids_gapless_and_ordered(spark):
 
 def test_rank_within_matches_window_rank(spark):
     rnd = random.Random(5)
-    data = [(rnd.randint(1, 3), round(rnd.random(), 1)) for _ in range(500)]
+    data = [(rnd.choice([1, 2, 3, None]), rnd.choice([None, round(rnd.random(), 1)])) for _ in range(500)]
     df = spark.createDataFrame(data, "g INT, v DOUBLE").withColumn("row", F.monotonically_increasing_id())
     got = {(r.row, r.rank) for r in rank_within(df, ["g"], [F.col("v").asc()], ["v"]).collect()}
+    assert len(got) == 500
     expected = {
         (r.row, r.rank)
         for r in df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy("v"))).collect()
@@ -52,6 +55,15 @@ def test_latest_per_key_brute_force(spark):
     assert got == {(1, 20, 2, "z", 2.0), (2, 5, 9, None, None), (3, 7, 4, "y", 4.0)}
 
 
+def test_reports_read_only_their_columns(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else column lists are cut short
+    scan = tasks.carrier_on_time_rate(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    read = [line.split("ReadSchema: struct<")[1] for line in scan.splitlines() if "ReadSchema" in line and "arr_flights" in line]
+    assert {c.split(":")[0] for c in read[0].rstrip(">").split(",")} == {
+        "year", "month", "carrier", "airport", "arr_flights", "arr_del15", "extract_id",
+    }
+
+
 @pytest.mark.parametrize(
     "label,parses,city,state,name",
     [
