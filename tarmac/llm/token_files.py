@@ -16,6 +16,7 @@ file begins at ``base + offsets[i]`` in the whole corpus. All files can be memor
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -52,8 +53,15 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str, most_words: int = 1_500_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer), most_words
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Words of plain letters can skip normalising and splitting where these leave letters as they are.
+        letters, self.model = "abcdefghijklmnopqrstuvwxyz", self.tokenizer.model
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.plain = (normalizer is None or normalizer.normalize_str(letters) == letters) and (
+            splitter is not None and [piece for piece, _ in splitter.pre_tokenize_str(letters)] == [letters]
+        )
         self.clear()
 
     def clear(self) -> None:
@@ -61,27 +69,35 @@ class WordEncoder:
         self.ids, self.ends = np.empty(0, self.dtype), np.zeros(1, np.int64)
 
     def learn(self, new: pa.Array) -> None:
-        if len(self.words) + len(new) > self.most_words:
-            self.clear()
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        words = new.to_numpy(zero_copy_only=False).tolist()
+        plain = pc.match_substring_regex(new, "^[a-z]+$").to_numpy(zero_copy_only=False) & self.plain
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        ids = [[t.id for t in self.model.tokenize(w)] if p else next(others).ids for w, p in zip(words, plain)]
         ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + self.ends[-1]
         flat = np.fromiter((i for x in ids for i in x), self.dtype, int(ends[-1] - self.ends[-1]) if len(ends) else 0)
         self.words = pa.concat_arrays([self.words, new])
         self.ids, self.ends = np.concatenate([self.ids, flat]), np.concatenate([self.ends, ends])
 
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where the words stand in the store; new ones are encoded and added."""
+        at = pc.index_in(words, value_set=self.words)
+        new = pc.is_null(at).to_numpy(zero_copy_only=False)
+        if not new.any():
+            return at.to_numpy().astype(np.int64)
+        if len(self.words) + new.sum() > self.most_words:
+            self.clear()
+            new[:] = True
+        at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        at[new] = len(self.words) + np.arange(new.sum())
+        self.learn(words.filter(pa.array(new)))
+        return at
+
     def encode(self, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and the length of each."""
-        parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        parts = pc.ascii_split_whitespace(texts)
         found = parts.flatten().dictionary_encode()
-        at = pc.index_in(found.dictionary, value_set=self.words)
-        if at.null_count:
-            new = found.dictionary.filter(pc.is_null(at))
-            self.learn(new)
-            at = pc.index_in(found.dictionary, value_set=self.words)
-            if at.null_count:  # the store was cleared; it needs all words of this batch
-                self.learn(found.dictionary.filter(pc.is_null(at)))
-                at = pc.index_in(found.dictionary, value_set=self.words)
-        word = at.to_numpy(zero_copy_only=False).astype(np.int64)[found.indices.to_numpy()]
+        word = self.places(found.dictionary)[found.indices.to_numpy()]
         starts, sizes = self.ends[word], self.ends[word + 1] - self.ends[word]
         before = np.concatenate([[0], np.cumsum(sizes)])
         edges = before[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
