@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 import uuid
 
@@ -13,10 +14,13 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or publish outputs write below this folder, which every
-    executor must reach. It has to be set before the session starts.
+    executor must reach. It has to be set before the session starts. Only a session on
+    a single machine may leave it unset, as in tests; it gets a folder of its own.
     """
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not found and sc.master.split("[")[0] == "local":
+        found = tempfile.mkdtemp(prefix="tarmac-")
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not sc.getCheckpointDir():
