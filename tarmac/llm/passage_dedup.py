@@ -7,7 +7,9 @@ Windows are brought together by their contents. Of the short word runs in a wind
 one with the smallest hash is its anchor; neighbouring windows mostly share one, and form
 a segment. Equal windows have equal anchors, so only segments whose anchor occurs twice
 or more can hold a repeat. These segments are dealt to shards by anchor. Of equal segments
-the earliest alone is sent on, which turns a group of copies of any size into one.
+the earliest alone is sent on, which turns a group of copies of any size into one. Where the
+segments of one anchor would overfill a shard, as those around a very common phrase, they are
+cut into single windows, which are dealt by their contents.
 
 Each shard builds a compressed full-text index of its segments and streams their windows
 through it by backward search. The index holds a few bits of each word's hash; windows that
@@ -138,6 +140,33 @@ def candidates(words: Words, lists: pa.Array, window: int) -> tuple[np.ndarray,
     return text[hit], first[hit], count[hit], anchor[hit]
 
 
+def single_windows(segments: DataFrame, window: int) -> DataFrame:
+    """The windows of the segments as segments of their own; of equal ones the earliest."""
+    at = F.explode(F.sequence(F.lit(0), F.col("n_words") - window))
+    cut = segments.withColumn("at", at).select(
+        "anchor", F.substring("content", 4 * F.col("at") + 1, F.lit(4 * window)).alias("content"),
+        F.struct("id", "document", (F.col("start") + F.col("at")).alias("start")).alias("first"),
+    )
+    return cut.groupBy("anchor", "content").agg(F.min("first").alias("first")).select("anchor", "content", "first.*")
+
+
+def dealt_to_shards(segments: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """``segments`` with a number ``shard``, such that equal windows share one of about ``shard_words``."""
+    sizes = segments.groupBy("anchor").agg(F.sum("n_words").alias("words"), F.sum(F.col("n_words") - window + 1).alias("windows"))
+    large = F.col("words") > shard_words
+    total, cut = sizes.agg(F.sum(F.when(large, F.col("windows") * window).otherwise(F.col("words"))), F.max(large)).first()
+    n_shards = F.lit(int((total or 0) // shard_words) + 1)
+    by_anchor = F.pmod(F.xxhash64("anchor"), n_shards).alias("shard")
+    columns = ["anchor", "content", "id", "document", "start"]
+    if not cut:
+        return segments.select(*columns, by_anchor)
+    overfull = sizes.where(large).select("anchor")
+    windows = single_windows(segments.join(overfull, "anchor", "left_semi"), window)
+    return segments.join(overfull, "anchor", "left_anti").select(*columns, by_anchor).union(
+        windows.select(*columns, F.pmod(F.xxhash64("content"), n_shards))
+    )
+
+
 def first_windows(shard: pa.Table, window: int) -> pa.Table:
     """Where windows of a shard's segments occur first, as runs of starts: ``document, start, count``."""
     contents = shard["content"].combine_chunks().cast(pa.large_binary())
@@ -214,12 +243,10 @@ def remove_repeated_passages(
             )
 
     cuts = marked.where("anchors is not null").mapInArrow(cut, "anchor long, content binary, id long, document long, start long")
-    earliest = stored(
-        cuts.groupBy("anchor", "content").agg(F.min(F.struct("id", "document", "start")).alias("first")).select("anchor", "content", "first.*"),
-        "segments",
-    )
-    total = earliest.agg(F.sum(F.length("content") / 4)).first()[0] or 0
-    shards = earliest.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(int(total // shard_words) + 1)))
+    earliest = cuts.groupBy("anchor", "content").agg(F.min(F.struct("id", "document", "start")).alias("first"))
+    n_words = (F.length("content") / 4).cast("int").alias("n_words")
+    segments = stored(earliest.select("anchor", "content", n_words, "first.*"), "segments")
+    shards = dealt_to_shards(segments, window, shard_words)
     kept = shards.groupBy("shard").applyInArrow(lambda shard: first_windows(shard, window), "document long, start long, count long")
     firsts = kept.groupBy("document").agg(F.collect_list(F.struct("start", "count")).alias("firsts"))
 

@@ -74,13 +74,22 @@ def passages(data, window):
     return out
 
 
-@pytest.mark.parametrize("window", [8, 20])
-def test_repeated_passages(spark, window):
+# Shards of 60 words are overfilled by most anchors.
+@pytest.mark.parametrize("window, shard_words", [(8, 5_000), (20, 5_000), (20, 60)])
+def test_repeated_passages(spark, window, shard_words):
     data = list({r[0]: r for r in rows() if r[0] is not None}.values())
-    out = passage_dedup.remove_repeated_passages(frame(spark, data), window, shard_words=5_000)
+    out = passage_dedup.remove_repeated_passages(frame(spark, data), window, shard_words)
     assert {r[0]: tuple(r[1:]) for r in out.collect()} == passages([r[:2] for r in data], window)
 
 
+def test_common_phrase_in_varied_surroundings(spark):
+    rng = random.Random(6)
+    phrase = prose(rng, 22).replace("\n", " ")
+    data = [(i, f"{prose(rng, 30)} {phrase} {prose(rng, 30)}", None, None, 0, None, None) for i in range(60)]
+    out = passage_dedup.remove_repeated_passages(frame(spark, data), shard_words=500)
+    assert {r[0]: tuple(r[1:]) for r in out.collect()} == passages([r[:2] for r in data], 20)
+
+
 def test_repeated_passages_of_odd_rows(spark):
     assert passage_dedup.remove_repeated_passages(frame(spark)).count() == len(rows())
     assert passage_dedup.remove_repeated_passages(frame(spark, [])).count() == 0
