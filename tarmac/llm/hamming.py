@@ -18,32 +18,54 @@ def choose_vantage(points: np.ndarray, rng: np.random.Generator, tries: int = 12
     return best, int(np.median(distances(points, best)))
 
 
+ALL_BITS = np.uint64(2**64 - 1)
+
+
 @dataclass
 class Node:
-    """Inside: points at most ``radius`` from the vantage point; outside: the others. A leaf has a number."""
+    """Inside: points at most ``radius`` from the vantage point; outside: the others. A leaf has a number.
+
+    Distances count the bits of ``bits`` alone.
+    """
 
     leaf: int = -1
     vantage: np.uint64 = np.uint64(0)
     radius: int = 0
     inside: Node | None = None
     outside: Node | None = None
+    bits: np.uint64 = ALL_BITS
 
 
-def build_tree(sample: np.ndarray, leaf_size: int, seed: int = 0) -> tuple[Node, int]:
-    """A tree whose leaves hold about ``leaf_size`` points of the sample, and its number of leaves."""
+def build_tree(sample: np.ndarray, leaf_size: int, seed: int = 0, bits: np.uint64 = ALL_BITS) -> tuple[Node, int]:
+    """A tree whose leaves hold about ``leaf_size`` points of the sample, and its number of leaves.
+
+    A tree over some ``bits`` serves to find points that agree in them. Where many more
+    points agree than a leaf should hold, it goes on with all bits.
+    """
     rng, count = np.random.default_rng(seed), 0
 
-    def grow(points: np.ndarray) -> Node:
+    def grow(points: np.ndarray, bits: np.uint64, most: int) -> Node:
         nonlocal count
-        if len(points) > leaf_size:
-            vantage, radius = choose_vantage(points, rng)
-            near = distances(points, vantage) <= radius
-            if not near.all():
-                return Node(-1, vantage, radius, grow(points[near]), grow(points[~near]))
+        if len(points) > most:
+            vantage, radius = choose_vantage(points & bits, rng)
+            away = distances(points & bits, vantage)
+            if bits != ALL_BITS:
+                radius = min(radius, int(away.max()) - 1)  # parts any two points that differ
+            near = away <= radius
+            if near.any() and not near.all():
+                return Node(-1, vantage, radius, grow(points[near], bits, most), grow(points[~near], bits, most), bits)
+            if bits != ALL_BITS:
+                return grow(points, ALL_BITS, 16 * most)
         count += 1
         return Node(count - 1)
 
-    return grow(sample), count
+    return grow(sample, bits, leaf_size), count
+
+
+def build_forest(sample: np.ndarray, leaf_size: int, reach: int) -> list[Node]:
+    """Trees over ``reach`` + 1 parts of the bits: points within ``reach`` agree in one part at least."""
+    edges = [64 * i // (reach + 1) for i in range(reach + 2)]
+    return [build_tree(sample, leaf_size, bits=np.uint64((1 << high) - (1 << low)))[0] for low, high in zip(edges, edges[1:])]
 
 
 def visit(tree: Node, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +73,8 @@ def visit(tree: Node, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.nd
 
     By the triangle inequality, a branch can be left out if the distance to the vantage
     point differs from all distances in it by more than ``reach``. With a reach of 0 each
-    point gets the one leaf that it belongs to.
+    point gets the one leaf that it belongs to. In a tree over some bits, only points that
+    agree in these bits are looked for.
     """
     found: list[tuple[np.ndarray, np.ndarray]] = []
     todo = [(tree, np.arange(len(points)))]
@@ -62,9 +85,10 @@ def visit(tree: Node, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.nd
         if node.leaf >= 0:
             found.append((own, np.full(len(own), node.leaf)))
             continue
-        away = distances(points[own], node.vantage).astype(np.int64)
-        todo.append((node.inside, own[away - reach <= node.radius]))
-        todo.append((node.outside, own[away + reach > node.radius]))
+        away = distances(points[own] & node.bits, node.vantage).astype(np.int64)
+        slack = reach if node.bits == ALL_BITS else 0
+        todo.append((node.inside, own[away - slack <= node.radius]))
+        todo.append((node.outside, own[away + slack > node.radius]))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))

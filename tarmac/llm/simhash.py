@@ -3,12 +3,14 @@
 A fingerprint has a bit set where over half of the text's shingle hashes have it.
 Fingerprints that differ in few bits are linked, and linked documents form groups.
 
-All pairs are found exactly, without comparing all: a vantage-point tree over a
-bounded sample of fingerprints cuts the space into regions of about equal size. Each
-distinct fingerprint belongs to one region, and visits every other region that its
-neighbourhood overlaps. Regions are searched apart, and give links to one member of
-each group found, not all pairs. Copies share a fingerprint, so a group of copies of
-any size counts as one point.
+All pairs are found exactly, without comparing all. The bits are cut into one part more
+than linked fingerprints may differ in, so these agree in one part at least. For each part
+a vantage-point tree over a bounded sample of fingerprints cuts the space into regions of
+about equal size. Each distinct fingerprint belongs to one region of each tree. Where too
+many agree in a part, the tree goes on with all bits, and a fingerprint also visits every
+region that its neighbourhood overlaps. Regions are searched apart, by trees of their own,
+and give links to one member of each group found, not all pairs. Copies share a
+fingerprint, so a group of copies of any size counts as one point.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.frames import free_name, small_batches, stored
-from tarmac.llm.hamming import build_tree, local_groups, visit
+from tarmac.llm.hamming import build_forest, local_groups, visit
 
 
 def fingerprint(text: bytes, size: int) -> int:
@@ -65,16 +67,20 @@ def fingerprint_groups(points: DataFrame, max_distance: int, leaf_size: int, sam
     count = points.count()
     sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(sample_size).toPandas()
     sample = sample["fingerprint"].to_numpy().astype(np.int64).view(np.uint64)
-    tree, _ = build_tree(sample, max(16, math.ceil(leaf_size * len(sample) / max(count, 1))))
+    trees = build_forest(sample, max(16, math.ceil(leaf_size * len(sample) / max(count, 1))), max_distance)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_numpy()
-            home = np.zeros(len(own), np.int64)
-            at, leaf = visit(tree, own.view(np.uint64), 0)
-            home[at] = leaf
-            at, leaf = visit(tree, own.view(np.uint64), max_distance)
-            yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(own[at]), pa.array(home[at] == leaf)], ["region", "fingerprint", "home"])
+            for number, tree in enumerate(trees):
+                home = np.zeros(len(own), np.int64)
+                at, leaf = visit(tree, own.view(np.uint64), 0)
+                home[at] = leaf
+                at, leaf = visit(tree, own.view(np.uint64), max_distance)
+                region = leaf * len(trees) + number
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(region), pa.array(own[at]), pa.array(home[at] == leaf)], ["region", "fingerprint", "home"]
+                )
 
     def search(region: pa.Table) -> pa.Table:
         own = region["fingerprint"].to_numpy()

@@ -142,3 +142,19 @@ def test_vantage_trees_lose_no_link():
     home = dict(zip(*hamming.visit(tree, points, 0)))
     visits = set(zip(*hamming.visit(tree, points, 3)))
     assert all((a, home[b]) in visits for a, b in zip(*np.nonzero(close)))
+
+
+def test_trees_over_parts_lose_no_link():
+    rng = np.random.default_rng(8)
+    # Many points around one centre, which agree in most parts, among scattered ones.
+    flips = np.uint64(1) << rng.integers(0, 64, (5, 1500)).astype(np.uint64)
+    around = np.uint64(12345) ^ np.bitwise_xor.reduce(flips)
+    points = np.unique(np.concatenate([around, rng.integers(0, 2**63, 1500).astype(np.uint64)]))
+    pairs = set(zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= 3)))
+    met = set()
+    for tree in hamming.build_forest(points[::3], 4, 3):
+        home = dict(zip(*hamming.visit(tree, points, 0)))
+        assert len(home) == len(points)
+        visits = set(zip(*hamming.visit(tree, points, 3)))
+        met |= {(a, b) for a, b in pairs if (a, home[b]) in visits}
+    assert len(pairs) > len(points) and met == pairs
