@@ -1,19 +1,20 @@
 """Landing delivered extracts into a raw history table, exactly once and resumable.
 
-Extracts are taken in publication order, ``(published_at, extract_id)``, and
-landed in batches of consecutive extracts. Each batch writes its rows, every
-column and repeated rows kept, into a fresh attempt folder partitioned by
-extract id, and only then appends a commit-log entry naming the batch's
-extracts, attempt and row counts. The history is the committed attempts only:
-an attempt that stopped before its commit is never read, and a rerun lands just
-the extracts the log does not hold, so the final history equals that of one
-uninterrupted run. Nothing already written is rewritten or deleted.
+One pass over the delivered rows lands those of all pending extracts, every column
+and repeated rows kept, in a fresh attempt folder partitioned by extract id. Only
+then are the extracts committed, in publication order, ``(published_at, extract_id)``:
+each entry of the commit log names an extract, its attempt and its row count. The
+history is the committed extracts only: what an attempt landed without a commit is
+never read, and a rerun lands just the extracts the log does not hold, so the final
+history equals that of one uninterrupted run. Nothing already written is rewritten
+or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The raw history: rows of committed attempts only."""
     log = read_commit_log(spark, root).select("extract_id", "attempt")
     data = spark.read.option("basePath", f"{root.rstrip('/')}/data").parquet(f"{root.rstrip('/')}/data/attempt=*")
-    return data.join(F.broadcast(log), ["attempt", "extract_id"], "left_semi").drop("attempt")
+    return data.join(log, ["attempt", "extract_id"], "left_semi").drop("attempt")
 
 
 def publication_order(extracts: DataFrame) -> DataFrame:
@@ -57,48 +58,47 @@ def ingest_extracts(
     reports: DataFrame,
     extracts: DataFrame,
     root: str,
-    batch_size: int = 64,
+    batch_size: int = 1000,
     max_batches: int | None = None,
 ) -> int:
-    """Land every extract not yet committed under ``root``; return the batches landed.
+    """Land every extract not yet committed under ``root``; return the number of commits.
 
-    ``max_batches`` stops after that many batches, as an interrupted run would.
+    A commit covers up to ``batch_size`` consecutive extracts. ``max_batches`` stops after
+    that many commits, as an interrupted run would.
     """
-    spark = reports.sparkSession
-    ordered = publication_order(extracts)
+    spark, data = reports.sparkSession, f"{root.rstrip('/')}/data"
     committed = read_commit_log(spark, root).select("extract_id")
-    pending = ordered.join(committed, "extract_id", "left_anti").select("extract_id", "seq")
+    pending = publication_order(extracts).join(committed, "extract_id", "left_anti").select("extract_id", "seq")
     pending = pending.checkpoint(eager=True)
-    bounds = pending.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is None:
+    start, stop = pending.agg(F.min("seq"), F.max("seq")).first()
+    if start is None:
         return 0
-    start, stop = int(bounds[0]), int(bounds[1])
-    landed = 0
-    while start <= stop and (max_batches is None or landed < max_batches):
-        end = start + batch_size - 1
-        batch = pending.where(F.col("seq").between(start, end))
-        attempt = uuid.uuid4().hex
-        rows = reports.join(F.broadcast(batch.select("extract_id")), "extract_id", "left_semi")
-        (
-            rows.withColumn("attempt", F.lit(attempt))
-            .repartition("extract_id")
-            .write.partitionBy("attempt", "extract_id")
-            .mode("append")
-            .parquet(f"{root.rstrip('/')}/data")
-        )
-        written = spark.read.parquet(f"{root.rstrip('/')}/data/attempt={attempt}")
-        counts = written.groupBy("extract_id").agg(F.count(F.lit(1)).alias("landed_rows"))
-        entry = (
-            batch.join(counts, "extract_id", "left")
-            .select(
-                "extract_id", "seq", F.lit(attempt).alias("attempt"),
-                F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
-            )
-        )
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{_log_path(root)}/{start:012d}-{attempt}")
-        landed += 1
-        start = end + 1
-    return landed
+    attempt = uuid.uuid4().hex
+    rows = reports.join(pending.select("extract_id"), "extract_id", "left_semi").withColumn("attempt", F.lit(attempt))
+    # Rebalancing gathers the rows of an extract, and splits those of a very large one.
+    rows.hint("rebalance", F.col("extract_id")).write.partitionBy("attempt", "extract_id").mode("append").parquet(data)
+    counts = _landed_counts(spark, f"{data}/attempt={attempt}")
+    entries = pending.join(counts, "extract_id", "left").select(
+        "extract_id", "seq", F.lit(attempt).alias("attempt"), F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows")
+    ).checkpoint(eager=True)
+    commits = 0
+    while start <= stop and (max_batches is None or commits < max_batches):
+        batch = entries.where(F.col("seq").between(start, start + batch_size - 1))
+        batch.coalesce(1).write.mode("errorifexists").parquet(f"{_log_path(root)}/{start:012d}-{attempt}")
+        commits += 1
+        start += batch_size
+    return commits
+
+
+def _landed_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``extract_id, landed_rows`` of an attempt; its folder is missing if no extract had rows."""
+    written = spark.read.schema("extract_id BIGINT")
+    try:
+        return written.parquet(path).groupBy("extract_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "extract_id BIGINT, landed_rows BIGINT")
 
 
 def ingest_report(extracts: DataFrame, root: str) -> DataFrame:

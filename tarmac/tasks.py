@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import analytics
 from tarmac.plans import current as current_plan
-from tarmac.plans import estimates, ingest, models, publishing, quality
+from tarmac.plans import estimates, ingest, models, networks, publishing, quality
 from tarmac.plans import reports
 from tarmac.plans import star as star_plan
 from tarmac.session import new_run_dir, shared_dir
@@ -355,6 +355,15 @@ def extract_ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_report(extracts, root)
 
 
+def carrier_airport_components(
+    spark: SparkSession, tables_dir: str, year_from: int | None = None, year_to: int | None = None
+) -> DataFrame:
+    """Airports grouped into networks connected through shared carriers."""
+    return networks.carrier_airport_components(
+        current_rows(spark, tables_dir), kept_tables(spark, "carrier_networks"), year_from, year_to
+    )
+
+
 # Approximate, sampled and learned reports.
 
 
