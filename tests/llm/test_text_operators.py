@@ -59,6 +59,30 @@ def test_lines_of_one_template_go(spark):
     assert line_templates.drop_recurring_lines(frame(spark)).count() == len(rows())
 
 
+# The lines are made up for the test; {0} and {1} are their free words.
+@pytest.mark.parametrize("template", [
+    "this page was last changed by {0} {1} on a monday",
+    "this page was {0} last changed again by {1} on a monday",
+    "posted here by {0} {1}",
+    "posted by {0}",
+])
+def test_open_places_may_be_anywhere(spark, template):
+    rng = random.Random(12)
+    own = [prose(rng, 12).replace("\n", "") for _ in range(12)]
+    data = [(i, f"{own[i]}\n{template.format(f'first{chr(97 + i)}', f'last{chr(97 + i)}')}", None, None, 0, None, None) for i in range(12)]
+    out = line_templates.drop_recurring_lines(frame(spark, data)).collect()
+    assert {r.doc_id: (r.text, r.n_dropped_lines) for r in out} == {i: (own[i], 1) for i in range(12)}
+
+
+def test_template_beside_a_more_common_one(spark):
+    # Made-up lines: "monday" is a fixed word of the common template and a free one of the other.
+    days = ["monday"] * 4 + ["easter", "sunday", "friday", "demand", "time", "request", "purpose", "paper"]
+    lines = ["this page was last seen in berlin on monday"] * 30 + [f"this page was closed by the team on {d}" for d in days]
+    data = [(i, line, None, None, 0, None, None) for i, line in enumerate([*lines, "this page was never meant to be read aloud"])]
+    out = line_templates.drop_recurring_lines(frame(spark, data)).collect()
+    assert {r.doc_id for r in out if not r.n_dropped_lines} == {42}
+
+
 def passages(data, window):
     seen, out = set(), {}
     for doc_id, text in data:
