@@ -93,7 +93,6 @@ class Items:
     words: pa.Array
     codes: list[np.ndarray]
     max_edits: float
-    places: int = 3
     recall: float = 0.99
 
     @classmethod
@@ -119,30 +118,37 @@ class Items:
         pairs = np.unique(np.stack([slots, owners]), axis=1)
         self.owners, self.slots = pairs[1], np.searchsorted(pairs[0], np.arange((1 << self.bits) + 1)).astype(np.int32)
         self.by_length = {int(n): np.flatnonzero(self.lengths == n) for n in np.unique(self.lengths)}
-        self.repetitions = self.needed_repetitions()
+        self.walks = {n: self.needed_walks(n) for n in self.by_length}
         self.keys = {}
         for n, own in self.by_length.items():
-            keys = sampled_walks(np.concatenate([self.codes[i] for i in own]), np.arange(len(own)) * n, n, self.repetitions, self.places)
+            keys = sampled_walks(np.concatenate([self.codes[i] for i in own]), np.arange(len(own)) * n, n, *self.walks[n])
             order = np.argsort(keys, axis=1)
             self.keys[n] = np.take_along_axis(keys, order, axis=1), own[order]
 
-    def needed_repetitions(self, most: int = 64) -> int:
-        """How often to embed so that items with the most edits allowed meet their copies.
+    def needed_walks(self, n: int, copies: int = 100, trials: int = 128) -> tuple[int, int]:
+        """How often to embed items of ``n`` words, and how many places to compare.
 
-        The chance of one repetition is measured on some items with made-up random edits.
+        That is as often as items with the most edits allowed need to meet their copies with
+        the wanted probability, measured on copies with made-up random edits. Three places tell
+        items apart best, but those of long items seldom all agree: fewer are compared then.
         """
-        rng, met, tried = np.random.default_rng(1), 0, 0
-        for codes in self.codes[:20]:
-            n, copy = len(codes), codes.copy()
+        rng, both = np.random.default_rng([1, n]), []
+        for i in range(copies):
+            codes = copy = self.codes[self.by_length[n][i % len(self.by_length[n])]]
             for _ in range(self.edits(n)):
                 at, kind = rng.integers(len(copy)), rng.integers(3)
                 copy = np.delete(copy, at) if kind == 0 else np.insert(copy, at, -1) if kind == 1 else np.where(np.arange(len(copy)) == at, -1, copy)
-            copy = np.concatenate([np.full(stride(n) // 2, -1), copy, np.full(n, -1)])[:n]
-            both = np.concatenate([codes, copy])
-            a, b = sampled_walks(both, np.array([0, n]), n, 25, self.places, seed=1).T
-            met, tried = met + int((a == b).sum()), tried + len(a)
-        chance = min(max(met / max(tried, 1), 0.05), 0.999)
-        return min(most, math.ceil(math.log(1 - self.recall) / math.log(1 - chance)))
+            both += [codes, np.concatenate([np.full(stride(n) // 2, -1), copy, np.full(n, -1)])[:n]]
+        flat, places = np.concatenate(both), 3
+        while True:
+            keys = sampled_walks(flat, np.arange(2 * copies) * n, n, trials, places, seed=1)
+            met = (keys[:, ::2] == keys[:, 1::2]).sum(axis=0)
+            # The chance that so many of the trials, drawn at random, hold none in which a copy was met.
+            drawn = np.arange(trials)
+            missed = np.cumprod(np.maximum(trials - met[:, None] - drawn, 0) / (trials - drawn), axis=1).mean(axis=0)
+            if missed[trials // 2 - 1] <= 1 - self.recall:
+                return int(np.argmax(missed <= 1 - self.recall)) + 1, places
+            places, trials = (places - 1, trials) if places > 1 else (1, 2 * trials)
 
     def windows(self, flat: np.ndarray, bounds: np.ndarray) -> dict[int, np.ndarray]:
         """By length, the starts of windows that hold enough word pairs of an item so long.
@@ -184,7 +190,7 @@ class Items:
             return found
         meets: dict[tuple[int, int], list[int]] = {}
         for n, starts in self.windows(flat, bounds).items():
-            asking = sampled_walks(flat, starts, n, self.repetitions, self.places)
+            asking = sampled_walks(flat, starts, n, *self.walks[n])
             for keys, own, asked in zip(*self.keys[n], asking):
                 low, high = np.searchsorted(keys, asked), np.searchsorted(keys, asked, "right")
                 for at in np.flatnonzero(low < high):
@@ -197,6 +203,8 @@ class Items:
             spare, best = self.edits(len(codes)), None
             for low, high in merged(sorted(set(starts)), len(codes)):
                 begin, end = max(low - spare, bounds[doc]), min(high + len(codes) + spare, bounds[doc + 1])
+                if np.isin(pair_slots(flat[begin:end], self.bits), pair_slots(codes, self.bits)).sum() < self.needed[item]:
+                    continue  # the window was embedded for another item
                 edits, first, last = best_match(codes, flat[begin:end])
                 if edits <= spare and (best is None or edits < best["edits"]):
                     best = {"item_id": self.ids[item], "first_word": int(begin + first - bounds[doc]), "n_words": last - first, "edits": edits}

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,6 +55,23 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in data} - {d for d, _ in got}
 
 
+@pytest.mark.parametrize("n", [20, 100, 200])
+def test_long_items_are_found_as_surely(n):
+    rng = random.Random(13)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(n)) for _ in range(150)]
+    short = [" ".join(f"s{rng.randrange(3000)}" for _ in range(12)) for _ in range(20)]
+    index = decontamination.Items.of(list(range(170)), short + texts, 0.2, 5, 0.99)
+    copies = []
+    for text in texts:
+        words = text.split()
+        for _ in range(n // 5):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice([[], ["new"]])
+        copies.append(" ".join(["before"] * n + words + ["after"] * n))
+    found = index.find(pa.array(copies))
+    assert sum(any(h["item_id"] == 20 + i for h in hits) for i, hits in enumerate(found)) >= 146
+
+
 def test_benchmark_of_odd_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.drop_contaminated(frame(spark), none).count() == len(rows())
