@@ -185,16 +185,19 @@ class Items:
             return found
         lists = word_lists(texts)
         flat = pc.fill_null(pc.index_in(lists.flatten(), value_set=self.words), -1).to_numpy().astype(np.int64)
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         if len(flat) < 2:
             return found
+        # Unknown words around all texts, so that a window may be longer than what the batch holds.
+        around = np.full(self.lengths.max(), -1)
+        flat = np.concatenate([around, flat, around])
+        bounds = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py() + len(around)
         meets: dict[tuple[int, int], list[int]] = {}
         for n, starts in self.windows(flat, bounds).items():
             asking = sampled_walks(flat, starts, n, *self.walks[n])
             for keys, own, asked in zip(*self.keys[n], asking):
                 low, high = np.searchsorted(keys, asked), np.searchsorted(keys, asked, "right")
                 for at in np.flatnonzero(low < high):
-                    middle = min(int(starts[at]) + n // 2, len(flat) - 1)
+                    middle = min(max(int(starts[at]) + n // 2, bounds[0]), bounds[-1] - 1)
                     doc = int(np.searchsorted(bounds, middle, "right")) - 1
                     for item in own[low[at] : high[at]]:
                         meets.setdefault((doc, int(item)), []).append(int(starts[at]))

@@ -72,6 +72,15 @@ def test_long_items_are_found_as_surely(n):
     assert sum(any(h["item_id"] == 20 + i for h in hits) for i, hits in enumerate(found)) >= 146
 
 
+@pytest.mark.parametrize("gone", [slice(0, 1), slice(7, 8), slice(19, 20), slice(0, 4), slice(16, 20)])
+def test_item_without_some_words_is_found_alone(gone):
+    words = [f"w{i}" for i in range(20)]
+    index = decontamination.Items.of([1], [" ".join(words)], 0.2, 5, 0.99)
+    n_gone = len(words[gone])
+    del words[gone]
+    assert index.find(pa.array([" ".join(words)])) == [[{"item_id": 1, "first_word": 0, "n_words": 20 - n_gone, "edits": n_gone}]]
+
+
 def test_benchmark_of_odd_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.drop_contaminated(frame(spark), none).count() == len(rows())
