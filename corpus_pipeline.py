@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm import decontamination, line_cleaning, simhash, source_mixing, token_files
 from tarmac.llm.frames import stored
-from tarmac.llm.queries import OTHER_SOURCES, SOURCE_WEIGHTS, table
+from tarmac.llm.queries import table
 from tarmac.session import new_run_dir
 
 
@@ -33,8 +33,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that sources reach their target weights."""
-    return source_mixing.mix_sources(docs, SOURCE_WEIGHTS, OTHER_SOURCES).select(docs.columns)
+    """Repeat and shuffle documents so that large sources are held down."""
+    return source_mixing.mix_tempered(docs).select(docs.columns)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

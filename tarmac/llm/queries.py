@@ -21,10 +21,6 @@ from tarmac.llm import (
 )
 from tarmac.session import new_run_dir
 
-#: Relative weights of the training mixture: the largest source is held down, all others share the rest alike.
-SOURCE_WEIGHTS = {"src0": 0.15}
-OTHER_SOURCES = 0.85
-
 #: URL rules by host and path.
 URL_RULES = {
     "com/": "allow",
@@ -40,8 +36,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents repeated and shuffled to the target weights of their sources."""
-    return source_mixing.mix_sources(table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, OTHER_SOURCES)
+    """Documents repeated and shuffled so that large sources are held down, whichever they are."""
+    return source_mixing.mix_tempered(table(spark, tables_dir, "documents"))
 
 
 def held_out() -> Column:

@@ -41,6 +41,24 @@ def uniform(*of: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*of), 11) * F.lit(2.0**-53)
 
 
+def tempered_weights(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text") -> dict[str | None, float]:
+    """A weight for each source: its characters to a power; None stands for a null source.
+
+    A power below 1 holds every large source down and lifts the small ones; 1 keeps all
+    shares, 0 makes them equal. One row for each source comes to the driver.
+    """
+    sizes = docs.groupBy(source).agg(F.sum(F.length(text))).collect()
+    return {r[0]: float(r[1]) ** power for r in sizes if r[1]}
+
+
+def mix_tempered(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text", **options) -> DataFrame:
+    """``mix_sources`` with a tempered weight for every source of ``docs``."""
+    weights = tempered_weights(docs, power, source, text)
+    # Without any characters nothing is drawn, whatever the weight.
+    other = weights.pop(None, 0.0 if weights else 1.0)
+    return mix_sources(docs, weights, other, source=source, text=text, **options)
+
+
 def repetition_rates(
     docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float, source: str, text: str
 ) -> dict[str | None, float]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm import decontamination, filter_cascade, source_mixing, token_files
+from tarmac.llm import decontamination, filter_cascade, queries, source_mixing, token_files
 from tests.llm.corpus import frame, prose, rows, split
 
 
@@ -138,7 +138,25 @@ def test_mixture_reaches_weights(spark):
     assert abs(np.corrcoef(order, np.arange(len(order)))[0, 1]) < 0.1
 
 
+@pytest.mark.parametrize("largest", ["src0", "src7", None])
+def test_any_large_source_is_held_down(spark, scratch_dir, largest):
+    rng = random.Random(14)
+    names = [n for n in ["src0", "src3", "src7", None] if n != largest]
+    data = [(i, prose(rng, 30), None, names[i % 3] if i % 9 < 3 and i % 4 == 0 else largest, 0, None, None) for i in range(6000)]
+    folder = f"{scratch_dir}/mixture_{largest}"
+    frame(spark, data).write.parquet(f"{folder}/documents.parquet")
+    before, after = Counter(), Counter()
+    for r in data:
+        before[r[3]] += len(r[1])
+    for r in queries.mixed_documents(spark, folder).collect():
+        after[r.source] += len(r.text)
+    roots = {s: n**0.5 for s, n in before.items()}
+    assert all(abs(after[s] / sum(after.values()) - root / sum(roots.values())) < 0.04 for s, root in roots.items())
+
+
 def test_mixture_of_odd_rows(spark):
+    assert source_mixing.mix_tempered(frame(spark, [])).count() == 0
+    assert source_mixing.mix_tempered(frame(spark, [(1, None, None, "big", 0, None, None)])).count() == 0
     assert source_mixing.mix_sources(frame(spark, []), {"big": 1}).count() == 0
     assert {r.source for r in source_mixing.mix_sources(frame(spark), {"big": 1}, epochs=3.0).collect()} == {"big"}
     with pytest.raises(ValueError):
