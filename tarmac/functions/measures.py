@@ -40,11 +40,6 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(_col(c)), F.lit(0.0))
 
 
-def sum_where(c: str | Column, cond: Column) -> Column:
-    """Sum of ``c`` over rows where ``cond`` holds, 0.0 when none."""
-    return F.coalesce(F.sum(F.when(cond, _col(c))), F.lit(0.0))
-
-
 def all_not_null(cols: Sequence[str]) -> Column:
     return reduce(and_, [F.col(c).isNotNull() for c in cols])
 

@@ -88,13 +88,3 @@ def small_sequence_ids(
     """
     sort = [_order_column(c) for c in order]
     return df.withColumn(id_col, F.row_number().over(Window.orderBy(*sort)).cast("long") + F.lit(start - 1))
-
-
-def dense_ids(
-    df: DataFrame,
-    value_cols: Sequence[str],
-    id_col: str = "id",
-    start: int = 1,
-) -> DataFrame:
-    """Number the distinct values of ``value_cols`` densely in ascending order."""
-    return sequence_ids(df.select(*value_cols).distinct(), list(value_cols), id_col=id_col, start=start)

@@ -1,16 +1,10 @@
 """Latest version per key, in one aggregation.
 
-``latest_values`` takes each column's value in an aggregate of its own, so Spark drops
-the aggregates, and the scans, of columns that nothing above asks for, and numbers are
-merged by hash without a sort.
-
-Rows of one key may arrive in several versions. ``latest_per_key`` keeps, per
-key, the values of the newest version (largest values of the ``newest`` columns)
-and, for selected text columns, the smallest non-NULL value among that version's
-copies. It is a single ``groupBy`` over ``min(struct(...))`` aggregates: one
-shuffle on the key with map-side partial aggregation, no window sort and no join
-back. The same expression works as a streaming aggregation, where Spark keeps the
-aggregation buffer per key in the state store.
+Rows of one key may arrive in several versions, and a version in several copies.
+``latest_per_key`` keeps the newest version's values with a single ``groupBy`` over
+``min(struct(...))`` aggregates: one shuffle on the key with map-side partial
+aggregation, no window and no join back. Columns sit in a few aggregates by use, so
+Spark drops those, and the scans of their columns, that nothing above asks for.
 """
 
 from __future__ import annotations
@@ -22,74 +16,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _newest_rank(df: DataFrame, newest: Sequence[str]) -> list[Column]:
-    """Negated ordering values, so that ``min`` picks the newest version."""
+def copy_order(columns: Sequence[str]) -> list[Column]:
+    """Struct fields that order copies column by column: numbers first, then NaN, NULL last."""
+    return [f for c in columns for f in (F.col(c).isNull().alias(f"{c}__missing"), F.col(c).alias(c))]
+
+
+def newest_first(df: DataFrame, newest: Sequence[str]) -> list[Column]:
+    """Struct fields that put the largest values of the ``newest`` columns first."""
     fields = []
     for i, c in enumerate(newest):
-        dtype = df.schema[c].dataType
-        value = F.unix_micros(F.col(c)) if isinstance(dtype, T.TimestampType) else F.col(c)
-        fields.append((-value).alias(f"__rank{i}"))
+        is_time = isinstance(df.schema[c].dataType, T.TimestampType)
+        fields.append((-(F.unix_micros(c) if is_time else F.col(c))).alias(f"__rank{i}"))
     return fields
 
 
-def latest_aggregates(
-    df: DataFrame,
-    newest: Sequence[str],
-    carry: Sequence[str],
-    smallest_text: Sequence[str] = (),
-) -> list[Column]:
-    """Aggregate expressions of ``latest_per_key`` for use in a custom ``groupBy``."""
-    rank = _newest_rank(df, newest)
-    aggs = [F.min(F.struct(*rank, *[F.col(c) for c in carry])).alias("__latest")]
-    for t in smallest_text:
-        aggs.append(F.min(F.struct(*rank, F.col(t).isNull().alias("__null"), F.col(t).alias("v"))).alias(f"__text_{t}"))
-    return aggs
-
-
-def latest_columns(carry: Sequence[str], smallest_text: Sequence[str], order: Sequence[str]) -> list[Column]:
-    """Unpack the aggregates of ``latest_aggregates`` into plain columns in ``order``."""
-    cols = []
-    for c in order:
-        if c in smallest_text:
-            cols.append(F.col(f"__text_{c}.v").alias(c))
-        elif c in carry:
-            cols.append(F.col(f"__latest.{c}").alias(c))
-        else:
-            cols.append(F.col(c))
-    return cols
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     newest: Sequence[str],
     smallest_text: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    lead: int = 0,
 ) -> DataFrame:
     """One row per ``keys`` holding the newest version's values.
 
     ``newest`` orders versions (numbers or timestamps, larger is newer; later
     columns break ties). Columns in ``smallest_text`` take the smallest non-NULL
-    value among the newest version's copies, NULL only when all are NULL. Other
-    columns come from one copy of the newest version; copies of a version are
-    expected to agree on them. ``columns`` gives the output columns and their
-    order (default: the input's).
-    """
-    order = list(columns) if columns is not None else df.columns
-    carry = [c for c in order if c not in keys and c not in smallest_text]
-    aggs = latest_aggregates(df, newest, carry, smallest_text)
-    return df.groupBy(*keys).agg(*aggs).select(*latest_columns(carry, smallest_text, order))
+    value among the newest version's copies, NULL only when all are NULL. All other
+    columns come together from one copy, the smallest when compared column by column
+    in output order, with NaN after numbers and NULL last. ``columns`` gives the output
+    columns and their order (default: the input's).
 
-
-def latest_values(
-    df: DataFrame, keys: Sequence[str], version: str, smallest_text: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """``latest_per_key`` for one numeric ``version`` column, with columns that can be pruned.
-
-    Copies of a version must agree on all columns outside ``smallest_text``.
+    The first ``lead`` of those compared columns get an aggregate of their own, for
+    callers that use no others: the start of the smallest copy is the smallest start.
     """
-    newest = (-F.col(version)).alias("rank")
-    aggs = {c: F.max_by(c, version) for c in columns if c not in keys}
-    for t in smallest_text:
-        aggs[t] = F.min(F.struct(newest, F.col(t).isNull().alias("missing"), F.col(t).alias("text")))["text"]
-    return df.groupBy(*keys).agg(*(a.alias(c) for c, a in aggs.items())).select(*columns)
+    order = list(columns) if columns is not None else df.columns
+    copied = [c for c in order if c not in {*keys, *newest, *smallest_text}]
+    rank = newest_first(df, newest)
+    groups = [[t] for t in smallest_text] + ([copied[:lead]] if lead else []) + [copied]
+    aggs, found = [F.max(F.struct(*newest)).alias("__version")], {c: F.col("__version")[c] for c in newest}
+    for i, group in enumerate(groups):
+        aggs.append(F.min(F.struct(*rank, *copy_order(group))).alias(f"__copy{i}"))
+        found = {c: F.col(f"__copy{i}")[c] for c in group} | found
+    return df.groupBy(*keys).agg(*aggs).select(*[found[c].alias(c) if c in found else F.col(c) for c in order])

@@ -387,7 +387,10 @@ FROM (
 
 
 def delay_rollup_carrier_year(current: DataFrame) -> DataFrame:
-    """Flights and delay minutes by carrier and year with carrier, year and grand subtotals."""
+    """Flights and delay minutes by carrier and year with carrier, year and grand subtotals.
+
+    The grand total is there even without reports: a total of no rows joins the few subtotals.
+    """
     g = current.cube("carrier", "year").agg(
         F.grouping_id().alias("__gid"),
         F.count(F.lit(1)).alias("reports"),
@@ -400,7 +403,15 @@ def delay_rollup_carrier_year(current: DataFrame) -> DataFrame:
         .when(F.col("__gid") == 2, "year")
         .otherwise("total")
     )
-    return g.select(level.alias("level"), "carrier", "year", "reports", "flights", "delay_minutes")
+    levels = g.select(level.alias("level"), "carrier", "year", "reports", "flights", "delay_minutes")
+    nothing = current.sparkSession.range(1).select(
+        F.lit("total").alias("level"), *[F.lit(None).cast(levels.schema[c].dataType).alias(c) for c in levels.columns[1:]]
+    )
+    return (
+        levels.unionByName(nothing.withColumn("reports", F.lit(0).cast("long")))
+        .groupBy("level", "carrier", "year")
+        .agg(*[F.sum(c).alias(c) for c in ["reports", "flights", "delay_minutes"]])
+    )
 
 
 DELAY_ROLLUP_CARRIER_YEAR_SQL = with_current("""
@@ -777,6 +788,3 @@ SELECT CAST(floor(mi / 12) AS INT) AS year, CAST(mi % 12 + 1 AS INT) AS month,
 FROM j GROUP BY mi HAVING count(*) FILTER (WHERE n) > 0
 """)
 
-
-def any_of(conds) -> F.Column:
-    return reduce(or_, conds)

@@ -12,39 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.latest import latest_values
-from tarmac.schemas import RAW_COLUMNS, REPORT_KEY
+from tarmac.operators.latest import latest_per_key
+from tarmac.schemas import MEASURES, RAW_COLUMNS, REPORT_KEY
 from tarmac.sources.publish import build_dir, commit_build, has_build, new_build_id, read_published, write_table
 
 CURRENT_COLUMNS = [*RAW_COLUMNS, "published_at"]
 
+# Columns that order the versions of a report, the newest last.
+VERSION = ["published_at", "extract_id"]
 
-def listed_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Raw rows of listed extracts, with the extract's publication time and ``version``.
 
-    ``version`` orders extracts by publication time, then id: 19 digits are kept for the id.
-    """
-    published = F.unix_micros("published_at").cast("decimal(19,0)") * F.lit(str(10**19)).cast("decimal(20,0)")
-    version = (published + F.col("extract_id").cast("decimal(19,0)")).cast("decimal(38,0)")
-    return reports.join(extracts.select("extract_id", "published_at", version.alias("version")), "extract_id")
+def listed_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Raw rows of listed extracts, with the extract's publication time."""
+    return reports.join(extracts.select("extract_id", "published_at"), "extract_id")
 
 
-def current_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Merge all delivered extracts into one row per report key.
+def newest_copies(listed: DataFrame, lead: int = 2) -> DataFrame:
+    """One current row per report key from rows that carry their extract's ``published_at``.
 
-    Where copies of the winning extract differ in carrier_name or airport_name,
-    the smallest non-NULL text (binary order) is kept. Only the raw columns that the
-    caller goes on to use are read.
+    Where copies of the winning extract differ, carrier_name and airport_name each take the
+    smallest non-NULL text (binary order), and the measures come together from the smallest copy,
+    compared measure by measure with NaN after numbers and NULL last. Callers that use only
+    the first ``lead`` measures read no others; pass 0 where all columns are used.
     """
-    return latest_values(
-        listed_reports(reports, extracts),
+    return latest_per_key(
+        listed,
         keys=REPORT_KEY,
-        version="version",
+        newest=VERSION,
         smallest_text=["carrier_name", "airport_name"],
         columns=CURRENT_COLUMNS,
+        lead=lead,
     )
 
 
+def current_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Merge all delivered extracts into one row per report key, as ``newest_copies`` does."""
+    return newest_copies(listed_reports(reports, extracts))
+
+
 def upsert_extracts(reports: DataFrame, extracts: DataFrame, root: str) -> DataFrame:
     """Merge the raw rows of some extracts into the current table stored under ``root``.
 
@@ -52,13 +57,10 @@ def upsert_extracts(reports: DataFrame, extracts: DataFrame, root: str) -> DataF
     was published later than that of the stored row, so extracts may come in any order
     or all at once, and applying one again changes nothing.
     """
-    spark, new = reports.sparkSession, current_reports(reports, extracts)
+    spark, new = reports.sparkSession, newest_copies(listed_reports(reports, extracts), lead=0)
     if has_build(spark, root):
         stored = read_published(spark, root, "current")
-        new = current_reports(
-            stored.drop("published_at").unionByName(new.drop("published_at")),
-            stored.select("extract_id", "published_at").union(new.select("extract_id", "published_at")).distinct(),
-        )
+        new = newest_copies(stored.unionByName(new), lead=0)
     build = new_build_id()
     table = write_table(new, f"{build_dir(root, build)}/current")
     commit_build(spark, root, build, {"current": table.count()})
@@ -70,34 +72,15 @@ def month_start(year: str = "year", month: str = "month"):
     return F.make_date(F.col(year), F.col(month), F.lit(1))
 
 
-# DuckDB text of the current rows, shared by the reference SQL of many reports.
-CURRENT_REPORTS_SQL = """
-SELECT year, month, carrier,
-       min(carrier_name) FILTER (WHERE rn_any) AS carrier_name,
-       airport,
-       min(airport_name) FILTER (WHERE rn_any) AS airport_name,
-       any_value(arr_flights) FILTER (WHERE rn_any) AS arr_flights,
-       any_value(arr_del15) FILTER (WHERE rn_any) AS arr_del15,
-       any_value(carrier_ct) FILTER (WHERE rn_any) AS carrier_ct,
-       any_value(weather_ct) FILTER (WHERE rn_any) AS weather_ct,
-       any_value(nas_ct) FILTER (WHERE rn_any) AS nas_ct,
-       any_value(security_ct) FILTER (WHERE rn_any) AS security_ct,
-       any_value(late_aircraft_ct) FILTER (WHERE rn_any) AS late_aircraft_ct,
-       any_value(arr_cancelled) FILTER (WHERE rn_any) AS arr_cancelled,
-       any_value(arr_diverted) FILTER (WHERE rn_any) AS arr_diverted,
-       any_value(arr_delay) FILTER (WHERE rn_any) AS arr_delay,
-       any_value(carrier_delay) FILTER (WHERE rn_any) AS carrier_delay,
-       any_value(weather_delay) FILTER (WHERE rn_any) AS weather_delay,
-       any_value(nas_delay) FILTER (WHERE rn_any) AS nas_delay,
-       any_value(security_delay) FILTER (WHERE rn_any) AS security_delay,
-       any_value(late_aircraft_delay) FILTER (WHERE rn_any) AS late_aircraft_delay,
-       any_value(extract_id) FILTER (WHERE rn_any) AS extract_id,
-       any_value(published_at) FILTER (WHERE rn_any) AS published_at
+# DuckDB text of the current rows, shared by the reference SQL of many reports. DuckDB
+# sorts NaN after numbers and NULL last.
+CURRENT_REPORTS_SQL = f"""
+SELECT year, month, carrier, min(carrier_name) OVER (PARTITION BY {", ".join(REPORT_KEY)}) AS carrier_name,
+       airport, min(airport_name) OVER (PARTITION BY {", ".join(REPORT_KEY)}) AS airport_name,
+       {", ".join(MEASURES)}, extract_id, published_at
 FROM (
-  SELECT d.*, e.published_at,
-         (e.published_at, d.extract_id) = max((e.published_at, d.extract_id))
-            OVER (PARTITION BY d.year, d.month, d.carrier, d.airport) AS rn_any
-  FROM delay_reports d JOIN report_extracts e USING (extract_id)
-) t
-GROUP BY year, month, carrier, airport
+  SELECT d.*, e.published_at FROM delay_reports d JOIN report_extracts e USING (extract_id)
+  QUALIFY rank() OVER (PARTITION BY {", ".join(REPORT_KEY)} ORDER BY published_at DESC, extract_id DESC) = 1
+)
+QUALIFY row_number() OVER (PARTITION BY {", ".join(REPORT_KEY)} ORDER BY {", ".join(MEASURES)}) = 1
 """

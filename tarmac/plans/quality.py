@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import label_city, label_name, label_parses, label_state
 from tarmac.operators.keys import sequence_ids
-from tarmac.plans.current import listed_reports, month_start
+from tarmac.operators.latest import copy_order, newest_first
+from tarmac.plans.current import VERSION, listed_reports, month_start
 from tarmac.plans.star_sql import with_current
 from tarmac.schemas import CAUSE_COUNTS, CAUSE_DELAYS, MEASURES, RAW_COLUMNS, REPORT_KEY
 
@@ -343,12 +344,11 @@ def report_restatements(reports: DataFrame, extracts: DataFrame) -> DataFrame:
     """Report keys delivered in two or more versions, with the first and current versions compared."""
     listed = listed_reports(reports, extracts)
     version = F.struct(*[F.col(m) for m in MEASURES])
-    order = [F.unix_micros("published_at").alias("p"), F.col("extract_id").alias("e")]
-    carried = [F.col(m) for m in MEASURES]
+    copy = [F.col("extract_id").alias("e"), *copy_order(MEASURES)]
     g = listed.groupBy(*REPORT_KEY).agg(
         F.countDistinct(version).cast("int").alias("versions"),
-        F.min(F.struct(*order, *carried)).alias("first"),
-        F.max(F.struct(*order, *carried)).alias("cur"),
+        F.min(F.struct("published_at", *copy)).alias("first"),
+        F.min(F.struct(*newest_first(listed, VERSION), *copy)).alias("cur"),
     )
     changed = F.array_sort(
         F.filter(
@@ -518,7 +518,8 @@ g AS (
   FROM l GROUP BY year, month, carrier, airport
   HAVING count(DISTINCT ({', '.join(MEASURES)})) >= 2
 ),
-v AS (SELECT DISTINCT ON (year, month, carrier, airport, extract_id) * FROM l)
+v AS (SELECT DISTINCT ON (year, month, carrier, airport, extract_id) * FROM l
+      ORDER BY year, month, carrier, airport, extract_id, {', '.join(MEASURES)})
 SELECT g.year, g.month, g.carrier, g.airport, CAST(g.versions AS INT) AS versions,
        g.first_id AS first_extract_id, g.cur_id AS current_extract_id,
        f.arr_flights AS first_arr_flights, c.arr_flights AS current_arr_flights,
