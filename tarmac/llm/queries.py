@@ -17,8 +17,11 @@ from tarmac.llm import (
     rule_ensemble,
     simhash,
     source_mixing,
+    text_copies,
     token_files,
+    vector_codes,
 )
+from tarmac.llm.frames import stored
 from tarmac.session import new_run_dir
 
 #: URL rules by host and path.
@@ -99,3 +102,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages that occur earlier, and a digest of the rest."""
     found = passage_dedup.remove_repeated_passages(table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the last one of equal text, which stays, and a digest of the text."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return text_copies.mark_copies(docs.withColumn("text_sha256", digest), keep="largest").select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
+
+
+def vector_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code and error of every embedding, the error of all embeddings of its label, and a digest of the codebooks."""
+    compressed = vector_codes.compress_vectors(table(spark, tables_dir, "embeddings"))
+    coded = stored(compressed.vectors, "vector_codes")
+    # Written first, so that Spark knows how small the table of labels is.
+    labels = stored(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label_errors")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(compressed.codebooks)).alias("codebooks_sha256"),
+    )
