@@ -53,7 +53,8 @@ def publish_star(current: DataFrame, root: str, match: str = star_plan.MATCH_ATT
         "carrier": carriers,
         "airport": airports,
         "date": dates,
-        "flights": write_table(fact, f"{out}/flights"),
+        # Parted by month, so that reports on some months read only their files.
+        "flights": write_table(fact, f"{out}/flights", partition_by=["date_id"]),
         "quarantine": write_table(staged.quarantine, f"{out}/quarantine"),
         "lost_rows": write_table(star_plan.lost_airport_rows(rows, airports), f"{out}/lost_rows"),
     }
@@ -74,7 +75,9 @@ class PublishedStar:
 def read_star(spark: SparkSession, root: str, build_id: str | None = None) -> PublishedStar:
     """The four star tables of one build (default: the latest committed)."""
     bid = build_id or latest_build(spark, root)
-    return PublishedStar(*[read_published(spark, root, t, bid) for t in STAR_TABLES])
+    return PublishedStar(
+        *[read_published(spark, root, t, bid).select(*[c for c, _ in WAREHOUSE_TABLES[t]]) for t in STAR_TABLES]
+    )
 
 
 # CSV export for the warehouse loader.

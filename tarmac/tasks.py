@@ -11,12 +11,14 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.plans import analytics
 from tarmac.plans import current as current_plan
-from tarmac.plans import estimates, ingest, models, networks, publishing, quality
-from tarmac.plans import reports
+from tarmac.plans import dashboard, deliveries, estimates, imputation, ingest, models, networks, peers, publishing, quality
+from tarmac.plans import reports, revisions
 from tarmac.plans import star as star_plan
+from tarmac.plans import star_refresh
 from tarmac.session import new_run_dir, shared_dir
 from tarmac.schemas import RAW_COLUMNS
 from tarmac.sources import tables
@@ -364,6 +366,71 @@ def carrier_airport_components(
     )
 
 
+# Stored tables that follow deliveries, and tables on top of the star.
+
+
+def faulty_extract_withdrawal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver all extracts into a stored current table, take miscounted ones back out, and list what changed."""
+    reports_, extracts = tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    root = new_run_dir(spark, "deliveries")
+    deliveries.deliver_extracts(reports_, extracts, root)
+    return deliveries.withdraw_extracts(spark, deliveries.miscounted_extracts(reports_, extracts), root)
+
+
+def incremental_star_refresh(spark: SparkSession, tables_dir: str, last: int = 3) -> DataFrame:
+    """Refresh a star as the ``last`` extracts arrive one by one after all others; one row per refresh.
+
+    ``months`` counts the data months whose facts were rewritten. The other counts are those of the star and of
+    the members that it met for the first time.
+    """
+    reports_, extracts = tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    run = new_run_dir(spark, "star_refresh")
+    newest = [r.extract_id for r in extracts.orderBy(F.desc("published_at"), F.desc("extract_id")).limit(last).collect()][::-1]
+    done = []
+    for arrived in [~F.col("extract_id").isin(newest), *(F.col("extract_id") == e for e in newest)]:
+        deliveries.deliver_extracts(reports_, extracts.where(arrived), f"{run}/reports")
+        refresh = star_refresh.refresh_star(spark, f"{run}/reports", f"{run}/star")
+        star_now = star_refresh.read_refreshed_star(spark, f"{run}/star")
+        extract = newest[len(done) - 1] if done else None
+        done.append((len(done) + 1, extract, len(refresh.periods), refresh.new_carriers, refresh.new_airports,
+                     *(getattr(star_now, t).count() for t in publishing.STAR_TABLES)))
+    counts = ", ".join(f"{t}_rows BIGINT" for t in publishing.STAR_TABLES)
+    return spark.createDataFrame(done, f"refresh INT, extract_id BIGINT, months INT, new_carriers INT, new_airports INT, {counts}")
+
+
+def monthly_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.monthly_total_revisions(tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir))
+
+
+def missing_measure_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current reports with missing measures filled; return the estimates."""
+    keep = kept_tables(spark, "filled_reports")
+    rows = keep(current_rows(spark, tables_dir))
+    found = keep(imputation.missing_measure_estimates(rows))
+    keep(imputation.fill_missing_measures(rows, found))
+    return found
+
+
+def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dashboard table, which replaces the earlier one, and return it."""
+    metrics = dashboard.dashboard_metrics(star(spark, tables_dir, numbered=False))
+    return dashboard.publish_dashboard(metrics, f"{shared_dir(spark)}/tarmac/dashboard")
+
+
+def star_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keep = kept_tables(spark, "reconciled_star")
+    rows = keep(current_rows(spark, tables_dir))
+    return dashboard.star_source_reconcile(rows, star_plan.build_star(rows, materialize=keep, numbered=False))
+
+
+def carrier_peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.carrier_peer_comparison(current_rows(spark, tables_dir))
+
+
+def delay_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.delay_change_drivers(current_rows(spark, tables_dir))
+
+
 # Approximate, sampled and learned reports.
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac import tasks
-from tarmac.plans import ingest, publishing
+from tarmac.plans import ingest, publishing, reports
 from tarmac.schemas import RAW_COLUMNS
 from tarmac.sources import tables
 from tarmac.sources.extract_csv import read_extract_csv
@@ -83,10 +83,48 @@ def test_extract_csv_reader(spark, scratch_dir):
     os.makedirs(missing)
     with open(os.path.join(missing, "c.csv"), "w") as f:
         f.write(header.replace("weather_ct,", "") + "\n")
-    with pytest.raises(ValueError, match="weather_ct"):
+    with pytest.raises(ValueError, match="c.csv.*weather_ct"):
         read_extract_csv(spark, missing)
 
 
+def test_extract_files_are_read_by_their_own_headers(spark, scratch_dir):
+    folder = fresh(scratch_dir, "csv")
+    os.makedirs(f"{folder}/batch=a b")
+    # Made-up rows: the same report under three headers.
+    values = dict(zip(RAW_COLUMNS, ["2020", "1", "AA", "Air", "ABC", '"T, ST: N"', *map(str, range(15)), "7"]))
+    headers = [RAW_COLUMNS, RAW_COLUMNS[::-1], ["note", *RAW_COLUMNS[3:], "note", *RAW_COLUMNS[:3], ""]]
+    for i, header in enumerate(headers):
+        with open(f"{folder}/batch=a b/{i}.csv", "w", encoding="utf-8-sig" if i == 1 else "utf-8") as f:
+            f.write(",".join(header) + "\n" + ",".join(values.get(c, "x") for c in header) + "\n")
+    rows = read_extract_csv(spark, folder)
+    assert rows.columns == RAW_COLUMNS
+    assert [tuple(r) for r in rows.collect()] == [(2020, 1, "AA", "Air", "ABC", "T, ST: N", *map(float, range(15)), 7)] * 3
+
+
+def test_reports_on_a_year_read_its_months_only(spark, scratch_dir):
+    root = fresh(scratch_dir, "star")
+    publishing.publish_star(tasks.current_rows(spark, data_dir("sf0.001")), root)
+    top = reports.busiest_airports(publishing.read_star(spark, root))
+    assert "dynamicpruning" in top._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in top.collect()] == [tuple(r) for r in tasks.busiest_airports(spark, data_dir("sf0.001")).collect()]
+
+
+def test_audit_counts_violations(spark):
+    carrier = spark.createDataFrame([(1, "AA", "x" * 101), (1, "BB", None), (None, "C" * 11, "ok")], "id int, carrier string, carrier_name string")
+    airport = spark.createDataFrame([(1, "A", "n", "c", "s" * 11)], "id int, airport string, airport_name string, city string, state string")
+    found = {r.rule: r.violations for r in publishing.constraint_audit(carrier, airport).collect()}
+    assert len(found) == 10
+    assert {k: v for k, v in found.items() if v} == {
+        "carrier.id null": 1, "carrier.id duplicate": 2, "carrier.carrier>10": 1, "carrier.carrier_name>100": 1, "airport.state>10": 1,
+    }
+
+
+def test_preview_takes_a_few_rows(spark):
+    raw = tables.delay_reports(spark, data_dir("sf0.001"))
+    rows = tasks.preview_rows(spark, data_dir("sf0.001"))
+    assert 0 < rows.count() <= 5 and rows.columns == raw.columns and rows.exceptAll(raw).count() == 0
+
+
 def test_ingest_resume_equals_one_run(spark, scratch_dir):
     sf = data_dir("sf0.001")
     reports, extracts = tables.delay_reports(spark, sf), tables.report_extracts(spark, sf)
