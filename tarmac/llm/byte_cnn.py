@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.frames import small_batches
+from tarmac.llm.frames import small_batches, stored
 
 WIDTHS = (2, 3, 4)
 UNKNOWN = "und"
@@ -131,14 +131,22 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 
 
 def labelled_windows(docs: DataFrame, lang: str, text: str, length: int, per_language: int, seed: int) -> DataFrame:
-    """``lang, part``: one piece from a random place of each of ``per_language`` texts of each language."""
+    """``lang, part``: one piece from a random place of each of up to ``per_language`` texts of each language.
+
+    The texts of the smallest hashes are taken. Hashes above a bound are dropped where they are read, as a language's
+    number of texts tells about how many lie below, so the task that ranks a language gets about
+    eight times ``per_language`` texts, however large the table is.
+    """
     mix = F.xxhash64(F.lit(seed), F.col(text))
     start = 1 + F.pmod(mix, F.greatest(F.length(text) - length, F.lit(1)))
     parts = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
         F.col(lang).alias("lang"), F.substring(F.col(text), start.cast("int"), F.lit(length)).alias("part"), mix.alias("mix")
     )
+    counts = stored(docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("n")), "language_counts")
+    share = (F.col("mix") / 2.0**63 + 1) / 2
+    near = parts.join(counts, "lang").where(share <= 8 * per_language / F.col("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("mix", "part"))
-    return parts.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "part")
+    return near.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "part")
 
 
 def identify_languages(

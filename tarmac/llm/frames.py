@@ -51,9 +51,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], most: int = 8 << 20) -> Ite
             yield from small_batches([batch.slice(0, half), batch.slice(half)], most)
 
 
-def kept_in_worker(key: str, make: Callable[[], object]) -> object:
-    """An object that a Python worker makes once and keeps for all its later tasks."""
+def kept_in_worker(key: str, job: str, make: Callable[[], object]) -> object:
+    """An object that a Python worker makes once and keeps for its later tasks of the same job."""
     store = vars(sys.modules.setdefault("tarmac_worker_store", ModuleType("tarmac_worker_store")))
-    if key not in store:
-        store[key] = make()
-    return store[key]
+    if store.get(key, (None,))[0] != job:
+        store[key] = job, make()
+    return store[key][1]

@@ -8,9 +8,10 @@ template are in all of its lines, and the words of a field only in some. So the
 of a line are ranked by how many lines of the branch have them in that place, and each
 rank gives a template that holds the words down to it and leaves the others open.
 
-A template holds more than half of the words of its lines. Those found in enough
-documents recur, and with them every line of the branch that shares more than half of
-its words with one. Lines of one or two words thus only match whole. A word that is common
+A template holds at least three quarters of the words of its lines, and six of them or all.
+Those found in enough documents recur, and with them every line of the branch that shares as
+many of its words with one. Lines of up to six words thus only match whole, but for numbers:
+"posted by" and a name can't be told from "she said" and a word. A word that is common
 only through the lines found can hide another template among the rest, so the branch is
 ranked again by the lines that are left, until no more are found.
 
@@ -43,9 +44,9 @@ def branch_of(line: Column, depth: int) -> Column:
     return let(masked_words(line), hashed)
 
 
-def majority(slots: Column) -> Column:
-    """The least number of words that is more than half of a line."""
-    return F.shiftright(F.size(slots), 1) + 1
+def fixed_words(slots: Column) -> Column:
+    """How many words of a line must be fixed for it to follow a template: three quarters, and six or all."""
+    return F.greatest(F.ceil(F.size(slots) * 3 / 4).cast("int"), F.least(F.size(slots), F.lit(6)))
 
 
 def recurring_templates(lines: DataFrame, forms: DataFrame, min_documents: int) -> DataFrame:
@@ -54,7 +55,7 @@ def recurring_templates(lines: DataFrame, forms: DataFrame, min_documents: int)
     Words are ranked by the lines of ``forms`` that are still ``open``; all lines count for a template.
     """
     open_lines = F.when(F.col("open"), F.col("n_lines")).otherwise(0)
-    placed = forms.select("branch", "form", "n_lines", open_lines.alias("n_open"), majority(F.col("slots")).alias("least"), F.explode("slots").alias("slot"))
+    placed = forms.select("branch", "form", "n_lines", open_lines.alias("n_open"), fixed_words(F.col("slots")).alias("least"), F.explode("slots").alias("slot"))
     common = placed.groupBy("slot").agg(F.sum("n_lines").alias("lines"), F.sum("n_open").alias("rank")).where(F.col("lines") >= min_documents)
     down_to = Window.partitionBy("form").orderBy(F.desc("rank"))
     ranked = placed.select("branch", "form", "least", "slot").join(common.select("slot", "rank"), "slot").select(
@@ -78,7 +79,7 @@ def recurring_forms(lines: DataFrame, min_documents: int) -> DataFrame:
     place and branch, and lines of equal slots have one form.
     """
     forms = stored(lines.groupBy("branch", "form", "slots").agg(F.count("*").alias("n_lines")), "forms").withColumn("open", F.lit(True))
-    alike = (F.col("branch") == F.col("root")) & (F.size(F.array_intersect("slots", "held")) >= majority(F.col("slots")))
+    alike = (F.col("branch") == F.col("root")) & (F.size(F.array_intersect("slots", "held")) >= fixed_words(F.col("slots")))
     found = forms.select("form").limit(0)
     while not forms.isEmpty():
         # One template alike is enough: a semi join stops there, however many a branch has.
@@ -112,7 +113,8 @@ def drop_recurring_lines(
     split = F.split(F.col(text), "\n")
     each = keyed.select(F.col(key).alias("document"), F.explode(F.array_distinct(split)).alias("line"))
     lines = stored(each.withColumn("branch", branch_of(F.col("line"), depth)).where("branch is not null"), "lines")
-    busy = lines.groupBy("branch").count().where(F.col("count") >= min_documents).select("branch")
+    # Stored, so that Spark sees the lines' side of the join by itself and can split a branch that is very common.
+    busy = stored(lines.groupBy("branch").count().where(F.col("count") >= min_documents).select("branch"), "busy_branches")
     slots = F.transform(masked_words(F.col("line")), lambda w, i: F.xxhash64("branch", i, w))
     near = lines.join(busy, "branch").select("document", "branch", F.xxhash64("line").alias("line"), slots.alias("slots"))
     near = stored(near.withColumn("form", F.xxhash64("slots")), "lines_of_busy_branches")

@@ -225,7 +225,8 @@ def remove_repeated_passages(
     identity = F.xxhash64(F.col(doc_id), F.col(text)).alias("document")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), identity)
     found = stored(anchors(rows, window), "anchors")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that Spark sees the documents' side of the join by itself and can split a very common anchor.
+    repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_anchors")
     lists = found.join(repeated, "anchor").groupBy("document").agg(F.collect_set("anchor").alias("anchors"))
     marked = stored(rows.join(lists, "document", "left"), "marked_documents")
 

@@ -10,12 +10,13 @@ globally by another hash. The same seed gives the same mixture on any cluster.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.frames import free_name
+from tarmac.llm.frames import free_name, stored
 
 
 def poisson_thresholds(rate: float) -> tuple[int, list[float]]:
@@ -41,39 +42,43 @@ def uniform(*of: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*of), 11) * F.lit(2.0**-53)
 
 
-def tempered_weights(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text") -> dict[str | None, float]:
-    """A weight for each source: its characters to a power; None stands for a null source.
+def source_sizes(docs: DataFrame, source: str, text: str) -> DataFrame:
+    """``source, characters`` of every source, measured once."""
+    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.coalesce(F.sum(F.length(text)), F.lit(0)).alias("characters"))
+    return stored(sizes, "source_sizes")
+
+
+def mix_tempered(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text", **options) -> DataFrame:
+    """``mix_sources`` with a weight for every source of ``docs``: its characters to a power.
 
     A power below 1 holds every large source down and lifts the small ones; 1 keeps all
-    shares, 0 makes them equal. One row for each source comes to the driver.
+    shares, 0 makes them equal.
     """
-    sizes = docs.groupBy(source).agg(F.sum(F.length(text))).collect()
-    return {r[0]: float(r[1]) ** power for r in sizes if r[1]}
-
+    sizes = source_sizes(docs, source, text)
+    return repeat_and_shuffle(docs, sizes.withColumn("weight", F.pow("characters", F.lit(power))), source=source, text=text, **options)
 
-def mix_tempered(docs: DataFrame, power: float = 0.5, source: str = "source", text: str = "text", **options) -> DataFrame:
-    """``mix_sources`` with a tempered weight for every source of ``docs``."""
-    weights = tempered_weights(docs, power, source, text)
-    # Without any characters nothing is drawn, whatever the weight.
-    other = weights.pop(None, 0.0 if weights else 1.0)
-    return mix_sources(docs, weights, other, source=source, text=text, **options)
 
+def mix_sources(
+    docs: DataFrame, weights: Mapping[str, float], other: float = 0.0, source: str = "source", text: str = "text", **options
+) -> DataFrame:
+    """Repeat and shuffle ``docs`` so that sources have the target shares of all characters.
 
-def repetition_rates(
-    docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float, source: str, text: str
-) -> dict[str | None, float]:
-    """Mean repetitions of each named source; None stands for all other sources together."""
-    named = F.when(F.col(source).isin(list(weights)), F.col(source))
-    sizes = {r[0]: r[1] or 0 for r in docs.groupBy(named).agg(F.sum(F.length(text))).collect()}
-    present = {k: w for k, w in [*weights.items(), (None, other)] if sizes.get(k)}
-    scale = epochs * sum(sizes.values()) / (sum(present.values()) or 1)
-    return {k: scale * present[k] / sizes[k] if k in present else 0.0 for k in [*weights, None]}
+    ``weights`` are relative; ``other`` is the weight of all sources not named together, a null source
+    among them; they keep their proportions to each other. ``options`` are those of ``repeat_and_shuffle``.
+    """
+    if not all(w >= 0 for w in [*weights.values(), other]) or not sum(weights.values()) + other > 0:
+        raise ValueError("weights must not be negative, and one at least must be positive")
+    sizes = source_sizes(docs, source, text)
+    named = docs.sparkSession.createDataFrame([(k, float(w)) for k, w in weights.items()], "source string, named double")
+    known = sizes.join(named, "source", "left")
+    rest = known.where("named is null").agg(F.sum("characters")).first()[0] or 1
+    weight = F.coalesce("named", F.lit(float(other)) * F.col("characters") / rest)
+    return repeat_and_shuffle(docs, known.select("source", "characters", weight.alias("weight")), source=source, text=text, **options)
 
 
-def mix_sources(
+def repeat_and_shuffle(
     docs: DataFrame,
-    weights: Mapping[str, float],
-    other: float = 0.0,
+    weighted: DataFrame,
     epochs: float = 1.0,
     seed: int = 0,
     copy: str = "copy",
@@ -81,35 +86,37 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
 ) -> DataFrame:
-    """Repeat and shuffle ``docs`` so that sources have the target shares of all characters.
+    """Draw each document's count from the rate of its source, and shuffle all copies.
 
-    ``weights`` are relative; ``other`` is the weight of all sources not named,
-    those with a null source among them. ``epochs`` times the characters of ``docs``
-    is the expected size of the result. The result has the columns of ``docs`` and
+    ``weighted`` has ``source, characters, weight`` for every source of ``docs``. ``epochs`` times the characters of
+    ``docs`` is the expected size of the result. The result has the columns of ``docs`` and
     ``copy``, which numbers the copies of a document from 1 and replaces a column of
     that name. Sources without characters can carry no weight and are not drawn, and
     their weight goes to the rest. Equal rows get equal counts. An empty table gives
     an empty one.
 
-    One row for each named source comes to the driver. A source may hold any share
-    of the rows: nothing is grouped or joined by source but those sums.
+    Rates are worked out and joined by source on Spark, so there may be any number of sources, and
+    one of them may hold any share of the rows.
     """
-    if not all(w >= 0 for w in [*weights.values(), other]) or not sum(weights.values()) + other > 0:
-        raise ValueError("weights must not be negative, and one at least must be positive")
-    rates = repetition_rates(docs, weights, other, epochs, source, text)
+    total, weights = weighted.where("characters > 0").agg(F.sum("characters"), F.sum("weight")).first()
+    rate = F.when(F.col("characters") > 0, F.lit(epochs * (total or 0) / (weights or 1)) * F.col("weight") / F.col("characters"))
+
+    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, steps = zip(*map(poisson_thresholds, batch.column("rate").to_pylist())) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("source"), pa.array(low, pa.int32()), pa.array(steps, pa.list_(pa.float64()))], ["of", "low", "steps"]
+            )
+
+    kind = weighted.schema["source"].dataType.simpleString()
+    rates = weighted.select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+    # Written first, so that Spark knows how small it is.
+    draws = stored(rates.mapInArrow(invert, f"of {kind}, low int, steps array<double>"), "draws")
+    at, inverse = free_name(docs, "draw"), free_name(docs, "inverse")
+    draws = draws.select(F.struct("*").alias(inverse))
     identity = [F.lit(seed), F.col(doc_id), F.col(text)]
-    at = free_name(docs, "draw")
-
-    def draw(rate: float) -> Column:
-        low, steps = poisson_thresholds(rate)
-        return F.lit(low) + F.size(F.filter(F.array(*map(F.lit, steps)), lambda s: s <= F.col(at))) if steps else F.lit(low)
-
-    count = F
-    for name, rate in rates.items():
-        if name is not None:
-            count = count.when(F.col(source) == name, draw(rate))
-    count = draw(rates[None]) if count is F else count.otherwise(draw(rates[None]))
-    drawn = docs.withColumn(at, uniform(*identity))
-    copies = drawn.withColumn(copy, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
+    drawn = docs.join(draws, F.col(source).eqNullSafe(F.col(inverse)["of"])).withColumn(at, uniform(*identity))
+    count = F.col(inverse)["low"] + F.size(F.filter(F.col(inverse)["steps"], lambda s: s <= F.col(at)))
+    copies = drawn.withColumn(copy, F.explode(F.when(count > 0, F.sequence(F.lit(1), count)))).drop(inverse)
     shuffled = copies.withColumn(at, F.xxhash64(F.lit(seed + 1), *identity[1:], F.col(copy)))
     return shuffled.repartition(at).sortWithinPartitions(at).drop(at)

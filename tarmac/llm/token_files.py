@@ -142,7 +142,7 @@ def write_token_files(
         first = next(batches, None)
         if first is None:
             return
-        encoder = kept_in_worker(f"encoder {zlib.crc32(source.value.encode())}", lambda: WordEncoder(source.value))
+        encoder = kept_in_worker("encoder", folder, lambda: WordEncoder(source.value))
         files, root = file_system(folder)
         files.create_dir(root)
         part, at, documents = TaskContext.get().partitionId(), 0, 0

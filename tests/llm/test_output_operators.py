@@ -154,6 +154,20 @@ def test_any_large_source_is_held_down(spark, scratch_dir, largest):
     assert all(abs(after[s] / sum(after.values()) - root / sum(roots.values())) < 0.04 for s, root in roots.items())
 
 
+def test_mixture_of_many_sources(spark):
+    data = [(i, "a few words", None, f"site {i % 3000}" if i % 2 else "big", 0, None, None) for i in range(9000)]
+    mixed = source_mixing.mix_tempered(frame(spark, data), power=0.0, epochs=2.0)
+    times = Counter(r.source for r in mixed.select("source").collect())
+    assert abs(sum(times.values()) / 18_000 - 1) < 0.05
+    assert times["big"] < 60 and len(times) > 1400  # 1,501 sources of 12 copies each, on average
+
+
+def test_unnamed_sources_share_a_weight(spark):
+    data = [(i, "a few words", None, ["a", "b", None, "b"][i % 4], 0, None, None) for i in range(8000)]
+    times = Counter(r.source for r in source_mixing.mix_sources(frame(spark, data), {"a": 1}, other=1).select("source").collect())
+    assert all(abs(times[s] / n - 1) < 0.1 for s, n in {"a": 4000, "b": 2667, None: 1333}.items())
+
+
 def test_mixture_of_odd_rows(spark):
     assert source_mixing.mix_tempered(frame(spark, [])).count() == 0
     assert source_mixing.mix_tempered(frame(spark, [(1, None, None, "big", 0, None, None)])).count() == 0

@@ -63,8 +63,7 @@ def test_lines_of_one_template_go(spark):
 @pytest.mark.parametrize("template", [
     "this page was last changed by {0} {1} on a monday",
     "this page was {0} last changed again by {1} on a monday",
-    "posted here by {0} {1}",
-    "posted by {0}",
+    "number 12 was posted here by {0} on a monday",
 ])
 def test_open_places_may_be_anywhere(spark, template):
     rng = random.Random(12)
@@ -74,6 +73,19 @@ def test_open_places_may_be_anywhere(spark, template):
     assert {r.doc_id: (r.text, r.n_dropped_lines) for r in out} == {i: (own[i], 1) for i in range(12)}
 
 
+def test_prose_of_one_shape_stays(spark):
+    # Made-up sentences that begin alike. "posted by" and a name look the same, so they stay as well.
+    ends = "hello nothing yes no goodbye maybe please thanks never always soon later".split()
+    shapes = ["She said {}", "I do not {}", "posted by {}", "posted here by {} {}", "It was the {} of all times and of all places"]
+    data = [(i, "\n".join(s.format(w, ends[i - 1]) for s in shapes) + "\nAll rights reserved", None, None, 0, None, None) for i, w in enumerate(ends)]
+    data += [(100 + i, f"It was the {w} of {ends[i - 1]} times but {ends[i - 2]} of it {ends[i - 3]}", None, None, 0, None, None) for i, w in enumerate(ends)]
+    out = {r.doc_id: r for r in line_templates.drop_recurring_lines(frame(spark, data)).collect()}
+    for i, text, *_ in data:
+        lines = text.split("\n")
+        # The long sentence with a single free word is a template by any measure of its words.
+        assert out[i].text.split("\n") == (lines[:4] if i < 100 else lines)
+
+
 def test_template_beside_a_more_common_one(spark):
     # Made-up lines: "monday" is a fixed word of the common template and a free one of the other.
     days = ["monday"] * 4 + ["easter", "sunday", "friday", "demand", "time", "request", "purpose", "paper"]
