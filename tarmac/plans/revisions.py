@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.measures import ratio
 from tarmac.operators.latest import copy_order
+from tarmac.plans.analytics import month_index
 from tarmac.plans.current import VERSION, listed_reports
+from tarmac.plans.ingest import publication_order
 from tarmac.schemas import MEASURES, REPORT_KEY
 
 FIGURES = {"flights": "arr_flights", "delayed": "arr_del15", "delay_minutes": "arr_delay"}
@@ -66,3 +69,57 @@ SELECT year, month, extract_id, published_at,
        coalesce(sum(arr_flights), 0) AS flights, coalesce(sum(arr_del15), 0) AS delayed, coalesce(sum(arr_delay), 0) AS delay_minutes
 FROM standing GROUP BY year, month, extract_id, published_at
 """
+
+
+def missing_at_first(reports: DataFrame, extracts: DataFrame) -> DataFrame:
+    """``year, month, missing_<figure>``: last month's figures of the reports that a month lacked when it came out.
+
+    ``reports`` and ``extracts`` carry the extract's place in publication order as ``seq``. A report counts as
+    lacking if its carrier had one at the airport for the month before. Only extracts up to the month's first are used.
+    """
+    values = F.struct(*[F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)).alias(name) for name, c in FIGURES.items()])
+    at = month_index().alias("at")
+    first = reports.join(extracts, "extract_id").groupBy(at, "carrier", "airport").agg(F.min(F.struct("seq", values.alias("v"))).alias("f"))
+    known = first.select("at", "carrier", "airport", "f.seq", "f.v")
+    out = known.groupBy("at").agg(F.min("seq").alias("out"))
+    before = known.select((F.col("at") + 1).alias("at"), "carrier", "airport", F.col("seq").alias("seq_before"), "v")
+    pairs = before.join(known.drop("v"), ["at", "carrier", "airport"], "left").join(out, "at")
+    lacking = pairs.where("seq_before <= out and (seq is null or seq > out)")
+    sums = lacking.groupBy("at").agg(F.count(F.lit(1)).cast("double").alias("missing_reports"), *[F.sum(f"v.{c}").alias(f"missing_{c}") for c in FIGURES])
+    return sums.select(F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).alias("month"), *sums.columns[1:])
+
+
+def month_total_nowcast(reports: DataFrame, extracts: DataFrame, max_age: int = 48) -> DataFrame:
+    """Each month's totals when it was first published, with estimates of what they will be in the end.
+
+    A new month lacks the reports that come late. What these may hold is told by the same carriers and airports a
+    month earlier, and how much of that arrives at every age, up to ``max_age`` extracts later, is learned from the months that
+    had reached the age when the month came out. Nothing published later is used. Where there is nothing to learn
+    from yet, the first totals are the estimates.
+    """
+    figures = ["reports", *FIGURES]
+    base = [f"missing_{c}" for c in figures]
+    order = publication_order(extracts).select("extract_id", "seq")
+    months = Window.partitionBy("year", "month").orderBy("revision")
+    known = monthly_total_revisions(reports, extracts).join(order, "extract_id")
+    known = known.select("year", "month", "revision", "seq", *[F.nanvl(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in figures])
+    changes = known.select(
+        "year", "month", F.min("seq").over(months).alias("out"), "seq", *[(F.col(c) - F.coalesce(F.lag(c).over(months), F.lit(0.0))).alias(c) for c in figures]
+    )
+    first = changes.where("seq = out").select("year", "month", "out", *[F.col(c).alias(f"first_{c}") for c in figures])
+    first = first.join(missing_at_first(reports, order), ["year", "month"], "left").na.fill(0.0, base)
+    # One row per month and age, without changes where no extract touched the month: both are bounded by the calendar.
+    grid = first.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(max_age))))
+    later = changes.select("year", "month", (F.col("seq") - F.col("out")).cast("int").alias("age"), *figures)
+    grid = grid.join(later, ["year", "month", "age"], "left").na.fill(0.0, figures)
+    # Every month tells its change at an age once it is that old, and asks for those told so far when it comes out.
+    nobody = [F.lit(None).cast("int").alias(c) for c in ("year", "month")]
+    tells = grid.select("age", (F.col("out") + F.col("age")).alias("at"), *figures, *base, *nobody)
+    asks = grid.select("age", F.col("out").alias("at"), *[F.lit(0.0).alias(c) for c in (*figures, *base)], "year", "month")
+    so_far = Window.partitionBy("age").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    shares = tells.unionByName(asks).select("year", "month", *[ratio(F.sum(c).over(so_far), F.sum(f"missing_{c}").over(so_far)).alias(c) for c in figures])
+    arrives = shares.where("year is not null").groupBy("year", "month").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in figures])
+    return first.join(arrives, ["year", "month"]).select(
+        "year", "month", F.col("first_reports").cast("long").alias("first_reports"), *[f"first_{c}" for c in FIGURES],
+        *[F.greatest(F.col(f"first_{c}") + F.col(f"missing_{c}") * F.col(c), F.lit(0.0)).alias(f"est_{c}") for c in figures],
+    )

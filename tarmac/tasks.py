@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import analytics
 from tarmac.plans import current as current_plan
-from tarmac.plans import dashboard, deliveries, estimates, imputation, ingest, models, networks, peers, publishing, quality
-from tarmac.plans import reports, revisions
+from tarmac.plans import airport_history, dashboard, deliveries, estimates, imputation, ingest, models, networks
+from tarmac.plans import peers, periods, publishing, quality, reports, revisions
 from tarmac.plans import star as star_plan
 from tarmac.plans import star_refresh
 from tarmac.session import new_run_dir, shared_dir
@@ -431,6 +431,20 @@ def delay_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peers.delay_change_drivers(current_rows(spark, tables_dir))
 
 
+def airport_history_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a star with one airport version per name in force; return the versions with their totals."""
+    keep = kept_tables(spark, "airport_history")
+    return airport_history.version_totals(airport_history.history_star(keep(current_rows(spark, tables_dir)), keep))
+
+
+def month_total_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.month_total_nowcast(tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir))
+
+
+def delay_rate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.delay_rate_periods(current_rows(spark, tables_dir))
+
+
 # Approximate, sampled and learned reports.
 
 
