@@ -45,9 +45,9 @@ def newest_copies(listed: DataFrame, lead: int = 2) -> DataFrame:
     )
 
 
-def current_reports(reports: DataFrame, extracts: DataFrame) -> DataFrame:
+def current_reports(reports: DataFrame, extracts: DataFrame, lead: int = 2) -> DataFrame:
     """Merge all delivered extracts into one row per report key, as ``newest_copies`` does."""
-    return newest_copies(listed_reports(reports, extracts))
+    return newest_copies(listed_reports(reports, extracts), lead)
 
 
 def upsert_extracts(reports: DataFrame, extracts: DataFrame, root: str) -> DataFrame:

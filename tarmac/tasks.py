@@ -25,9 +25,10 @@ from tarmac.sources import tables
 from tarmac.sources.publish import write_table
 
 
-def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_rows(spark: SparkSession, tables_dir: str, lead: int = 2) -> DataFrame:
+    """The current reports. ``lead=0`` suits jobs that read most measures and ``lead=2`` those that read only the first two."""
     return current_plan.current_reports(
-        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir), lead
     )
 
 
@@ -41,7 +42,7 @@ def star(
     spark: SparkSession, tables_dir: str, match: str = star_plan.MATCH_ATTRIBUTES, numbered: bool = True
 ) -> star_plan.Star:
     return star_plan.build_star(
-        current_rows(spark, tables_dir), match=match, materialize=kept_tables(spark, "star_parts"), numbered=numbered
+        current_rows(spark, tables_dir, lead=0), match=match, materialize=kept_tables(spark, "star_parts"), numbered=numbered
     )
 
 
@@ -58,7 +59,7 @@ def current_reports_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write staged and quarantined rows to separate tables; return the staged ones."""
     out = new_run_dir(spark, "staged")
-    staged = star_plan.stage_raw(write_table(current_rows(spark, tables_dir), f"{out}/current"))
+    staged = star_plan.stage_raw(write_table(current_rows(spark, tables_dir, lead=0), f"{out}/current"))
     write_table(staged.quarantine, f"{out}/quarantine")
     return write_table(staged.rows, f"{out}/staged")
 
@@ -132,11 +133,11 @@ def airport_on_time_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def carrier_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.carrier_monthly_performance(current_rows(spark, tables_dir))
+    return analytics.carrier_monthly_performance(current_rows(spark, tables_dir, lead=0))
 
 
 def delay_minutes_per_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.delay_minutes_per_flight(current_rows(spark, tables_dir))
+    return analytics.delay_minutes_per_flight(current_rows(spark, tables_dir, lead=0))
 
 
 def cause_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +260,7 @@ def cause_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measure_range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.measure_range_violations(current_rows(spark, tables_dir))
+    return quality.measure_range_violations(current_rows(spark, tables_dir, lead=0))
 
 
 def extract_publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +318,7 @@ def raw_quality_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _publish(spark: SparkSession, tables_dir: str) -> str:
     """Publish a fresh star build below the shared folder and return its root."""
     root = new_run_dir(spark, "star")
-    publishing.publish_star(current_rows(spark, tables_dir), root)
+    publishing.publish_star(current_rows(spark, tables_dir, lead=0), root)
     return root
 
 
@@ -326,7 +327,7 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{shared_dir(spark)}/tarmac/published_star"
     reports = tables.delay_reports(spark, tables_dir)
     publishing.require_columns(reports, RAW_COLUMNS)
-    _, counts = publishing.publish_star(current_rows(spark, tables_dir), root)
+    _, counts = publishing.publish_star(current_rows(spark, tables_dir, lead=0), root)
     return counts
 
 
@@ -405,7 +406,7 @@ def monthly_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_measure_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current reports with missing measures filled; return the estimates."""
     keep = kept_tables(spark, "filled_reports")
-    rows = keep(current_rows(spark, tables_dir))
+    rows = keep(current_rows(spark, tables_dir, lead=0))
     found = keep(imputation.missing_measure_estimates(rows))
     keep(imputation.fill_missing_measures(rows, found))
     return found
@@ -419,7 +420,7 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     keep = kept_tables(spark, "reconciled_star")
-    rows = keep(current_rows(spark, tables_dir))
+    rows = keep(current_rows(spark, tables_dir, lead=0))
     return dashboard.star_source_reconcile(rows, star_plan.build_star(rows, materialize=keep, numbered=False))
 
 
@@ -434,7 +435,7 @@ def delay_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_history_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a star with one airport version per name in force; return the versions with their totals."""
     keep = kept_tables(spark, "airport_history")
-    return airport_history.version_totals(airport_history.history_star(keep(current_rows(spark, tables_dir)), keep))
+    return airport_history.version_totals(airport_history.history_star(keep(current_rows(spark, tables_dir, lead=0)), keep))
 
 
 def month_total_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,4 +479,4 @@ def cancellation_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomalous_report_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.anomalous_report_detector(current_rows(spark, tables_dir))
+    return models.anomalous_report_detector(current_rows(spark, tables_dir, lead=0))
