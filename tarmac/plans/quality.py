@@ -21,6 +21,7 @@ from tarmac.operators.latest import copy_order, newest_first
 from tarmac.plans.current import VERSION, listed_reports, month_start
 from tarmac.plans.star_sql import with_current
 from tarmac.schemas import CAUSE_COUNTS, CAUSE_DELAYS, MEASURES, RAW_COLUMNS, REPORT_KEY
+from tarmac.sources.publish import write_table
 
 
 def _any(conds: Sequence[F.Column]) -> F.Column:
@@ -465,12 +466,15 @@ def quality_reasons(reports: DataFrame, extracts: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", F.filter(F.array(*flags), lambda x: x.isNotNull())).drop("_eid")
 
 
-def raw_quality_quarantine(reports: DataFrame, extracts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into clean rows and quarantined rows with their broken rules."""
+def raw_quality_quarantine(reports: DataFrame, extracts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write all raw rows to ``path``, parted into clean and quarantined ones; return both.
+
+    Rows are read and checked once. Quarantined rows come with the rules that they break.
+    """
     checked = quality_reasons(reports, extracts)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = checked.where(F.size("reasons") > 0).select(*REPORT_KEY, "extract_id", "reasons")
-    return clean, quarantined
+    parted = write_table(checked.withColumn("quarantined", F.size("reasons") > 0), path, partition_by=["quarantined"])
+    clean = parted.where(~F.col("quarantined")).select(*reports.columns)
+    return clean, parted.where("quarantined").select(*REPORT_KEY, "extract_id", "reasons")
 
 
 # Shape, preview and order of the raw table.

@@ -22,6 +22,9 @@ from tarmac.schemas import FACT_COLUMNS, FACT_MEASURES, STAGED_COLUMNS
 MATCH_ATTRIBUTES = "attributes"
 MATCH_CODE = "code"
 
+# All that the airport lookup and the months that survive it read of staged rows.
+MATCHED_COLUMNS = ["year", "month", "carrier", "airport", "airport_name", "city", "state"]
+
 
 @dataclass
 class Staged:

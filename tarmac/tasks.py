@@ -77,7 +77,7 @@ def airport_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = staged_rows(spark, tables_dir)
+    staged = kept_tables(spark, "staged_rows")(staged_rows(spark, tables_dir).select(*star_plan.MATCHED_COLUMNS))
     return star_plan.date_dimension(star_plan.matched_rows(staged, star_plan.airport_dimension(staged)))
 
 
@@ -90,7 +90,7 @@ def flights_fact_code_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lost_airport_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = staged_rows(spark, tables_dir)
+    staged = kept_tables(spark, "staged_rows")(staged_rows(spark, tables_dir).select(*star_plan.MATCHED_COLUMNS))
     return star_plan.lost_airport_rows(staged, star_plan.airport_dimension(staged))
 
 
@@ -302,14 +302,11 @@ def sorted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_quality_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write clean and quarantined raw rows to separate outputs; return the quarantine."""
-    out = new_run_dir(spark, "raw_quality")
-    clean, quarantined = quality.raw_quality_quarantine(
-        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir)
+    """Write clean and quarantined raw rows apart; return the quarantine."""
+    _, quarantined = quality.raw_quality_quarantine(
+        tables.delay_reports(spark, tables_dir), tables.report_extracts(spark, tables_dir), new_run_dir(spark, "raw_quality")
     )
-    clean.write.parquet(f"{out}/clean")
-    quarantined.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return quarantined
 
 
 # Publishing, export and warehouse load.
