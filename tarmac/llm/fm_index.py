@@ -1,9 +1,10 @@
-"""A compressed full-text index over a sequence of small symbols, in numpy.
+"""A compressed full-text index over a sequence of symbols, in numpy.
 
 The index holds the Burrows-Wheeler transform of a text in a wavelet tree: one bit
-vector for each bit of a symbol, with counts for every 64 bits. Backward search finds
-how often a pattern occurs by narrowing an interval of the sorted suffixes, one symbol
-at a time from the pattern's end. Many patterns are searched at once.
+vector for each bit of a symbol, with counts for every 64 bits. Backward search narrows
+an interval of the sorted suffixes, one symbol at a time from a pattern's end. Streaming
+a text through the index in this way gives its matching statistics: how long a run up to
+a place also occurs elsewhere. Many places are searched at once.
 """
 
 from __future__ import annotations
@@ -40,45 +41,70 @@ class WaveletTree:
             self.levels.append((bit, BitVector(ones)))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
-    def narrow(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each symbol: its places before ``low`` and before ``high``, both counted from its first, and that."""
-        first = np.zeros(len(symbol), np.int64)
+    def places(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where each symbol's copies from ``at`` on begin in the order below the last level."""
         for bit, vector in self.levels:
-            one = (symbol >> bit & 1).astype(bool)
-            zeros = self.n - vector.ones
-            low, high, first = (np.where(one, zeros + r, at - r) for at in (low, high, first) for r in [vector.rank(at)])
-        return low - first, high - first, first
+            ones = vector.rank(at)
+            at = np.where(symbol >> bit & 1, self.n - vector.ones + ones, at - ones)
+        return at
+
+
+def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The places of a text in the order of what follows them, by ``depth`` symbols or more.
+
+    Each step doubles how many symbols are compared, and sorts only what is still tied.
+    """
+    n, width = len(symbols), 0
+    order, slots = np.arange(n), np.arange(n)
+    rank = np.append(np.zeros(n, np.int64), -1)
+    while len(slots) and width < depth:
+        tied = order[slots]
+        key = rank[tied] * (n + 1) + rank[np.minimum(tied + width, n)] + 1 if width else symbols
+        by_key = np.argsort(key, kind="stable")
+        order[slots] = tied[by_key]
+        new = np.append(True, np.diff(key[by_key]) > 0)
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        slots = slots[~(new & np.append(new[1:], True))]
+        width = max(1, 2 * width)
+    return order
 
 
 class FMIndex:
-    """An index for patterns of ``length`` symbols; ``length * n_bits`` is at most 64."""
-
-    def __init__(self, symbols: np.ndarray, n_bits: int, length: int):
-        if n_bits * length > 64:
-            raise ValueError("a pattern must fit 64 bits")
-        self.symbols, self.length = symbols, length
-        # The text is taken as a ring, so every symbol has one before it and enough after it.
-        padded = np.resize(symbols, len(symbols) + length).astype(np.uint64) if len(symbols) else symbols
-        key = np.zeros(len(symbols), np.uint64)
-        for j in range(length):
-            key = (key << np.uint64(n_bits)) | padded[j : j + len(symbols)]
-        # Suffixes sorted by as many symbols as patterns have: deeper order is never asked for.
-        suffixes = np.argsort(key, kind="stable")
-        self.tree = WaveletTree(symbols[suffixes - 1], n_bits)
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=1 << n_bits))])
-
-    def count_windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the window at each start: where its interval begins, and how often it occurs.
-
-        The search of a window stops as soon as only the window itself is left.
+    """An index of passages: symbols from 1 on, with a 0 after each passage."""
+
+    def __init__(self, symbols: np.ndarray, depth: int):
+        self.symbols, self.depth = symbols, depth
+        self.suffixes = sorted_suffixes(symbols, depth)
+        self.tree = WaveletTree(symbols[self.suffixes - 1], int(symbols.max()).bit_length())
+        counts = np.bincount(symbols)
+        every = np.arange(len(counts))
+        # From a symbol's place below the tree to that of its suffixes.
+        self.shift = np.cumsum(counts) - counts - self.tree.places(every, np.zeros(len(every), np.int64))
+
+    def earliest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The first place in the text of each interval; intervals are equal or apart."""
+        begins, at, own = np.unique(low, return_index=True, return_inverse=True)
+        sizes = high[at] - begins
+        offsets = np.cumsum(sizes) - sizes
+        members = np.arange(sizes.sum()) + np.repeat(begins - offsets, sizes)
+        return np.minimum.reduceat(self.suffixes[members], offsets)[own]
+
+    def match(self, ends: np.ndarray, least: int) -> np.ndarray:
+        """How long a run up to each end also begins earlier in the text, within passages.
+
+        Lengths below ``least`` are those of runs that occur anywhere else. No run is longer than the depth.
         """
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.symbols), np.int64)
-        alive = np.arange(len(starts))
-        for j in reversed(range(self.length)):
-            symbol = self.symbols[starts[alive] + j]
-            before, until, _ = self.tree.narrow(symbol, low[alive], high[alive])
-            low[alive], high[alive] = self.first[symbol] + before, self.first[symbol] + until
-            alive = alive[until - before > 1]
+        lengths, alive = np.zeros(len(ends), np.int64), np.arange(len(ends))
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.symbols), np.int64)
+        for length in range(1, self.depth + 1):
+            symbol = self.symbols[ends[alive] - length]
+            low, high = (self.shift[symbol] + self.tree.places(symbol, at) for at in (low, high))
+            more = (symbol > 0) & (high - low > 1)
+            alive, low, high = alive[more], low[more], high[more]
+            if length >= least and len(alive):
+                more = self.earliest(low, high) < ends[alive] - length
+                alive, low, high = alive[more], low[more], high[more]
             if not len(alive):
                 break
-        return low, high - low
+            lengths[alive] = length
+        return lengths

@@ -11,10 +11,11 @@ the earliest alone is sent on, which turns a group of copies of any size into on
 segments of one anchor would overfill a shard, as those around a very common phrase, they are
 cut into single windows, which are dealt by their contents.
 
-Each shard builds a compressed full-text index of its segments and streams their windows
-through it by backward search. The index holds a few bits of each word's hash; windows that
-it finds more than once are compared by 64-bit hashes of their words. What comes back is
-where windows occur first. All other windows of the candidate segments are repeats.
+Each shard builds a compressed full-text index of its segments, in the order of the corpus,
+and streams them through it by backward search. This gives their matching statistics: how
+long a run of words up to each place also begins earlier. Where it reaches the length of a
+window, that window is a repeat. What comes back is where windows occur first. All other
+windows of the candidate segments are repeats.
 """
 
 from __future__ import annotations
@@ -167,35 +168,49 @@ def dealt_to_shards(segments: DataFrame, window: int, shard_words: int) -> DataF
     )
 
 
+def match_lengths(words: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
+    """For every window of the segments, the longest run up to its end that also begins earlier.
+
+    Segment ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``. Lengths below ``window`` are 0,
+    and those above twice that count as that. A run that occurs nowhere else rules out all windows
+    that hold it, so the search goes on behind its first word.
+    """
+    n_words = np.diff(bounds)
+    symbols = np.zeros(len(words) + len(n_words), np.int64)
+    symbols[np.arange(len(words)) + np.repeat(np.arange(len(n_words)), n_words)] = np.unique(words, return_inverse=True)[1] + 1
+    index = FMIndex(symbols, 2 * window)
+    n_windows = n_words - window + 1
+    before = np.cumsum(n_windows) - n_windows
+    ends = np.arange(n_windows.sum()) + np.repeat(bounds[:-1] + np.arange(len(n_words)) - before, n_windows) + window
+    lengths = np.zeros(len(ends), np.int64)
+    # Long segments are searched from several windows at once.
+    at = np.flatnonzero((np.arange(len(ends)) - np.repeat(before, n_windows)) % window == 0)
+    stop = np.append(at[1:], len(ends))
+    while len(at):
+        found = index.match(ends[at], window)
+        lengths[at] = np.where(found >= window, found, 0)
+        at = at + np.maximum(window - found, 1)
+        at, stop = at[at < stop], stop[at < stop]
+    return lengths
+
+
 def first_windows(shard: pa.Table, window: int) -> pa.Table:
     """Where windows of a shard's segments occur first, as runs of starts: ``document, start, count``."""
+    shard = shard.sort_by([("id", "ascending"), ("document", "ascending"), ("start", "ascending")])
     contents = shard["content"].combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(contents.buffers()[1], np.int64)[contents.offset : contents.offset + len(contents) + 1]
-    words = np.frombuffer(contents.buffers()[2], "<u4")[offsets[0] // 4 : offsets[-1] // 4].astype(np.uint64)
+    words = np.frombuffer(contents.buffers()[2], "<u4")[offsets[0] // 4 : offsets[-1] // 4]
     bounds = (offsets - offsets[0]) // 4
     n_windows = np.diff(bounds) - window + 1
     segment = np.repeat(np.arange(len(n_windows)), n_windows)
     inner = np.arange(len(segment)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-    starts = bounds[segment] + inner
-    n_bits = 64 // window
-    index = FMIndex((words & np.uint64((1 << n_bits) - 1)).astype(np.uint8), n_bits, window)
-    interval, found = index.count_windows(starts)
-    repeated = np.flatnonzero(found > 1)
-    # The exact check: equal words, and of these the earliest start.
-    place = shard["start"].to_numpy()[segment] + inner
-    whole = run_hashes(words, window)[starts[repeated]]
-    own = segment[repeated]
-    ids, documents = shard["id"].to_numpy(), shard["document"].to_numpy()
-    order = np.lexsort([place[repeated], documents[own], ids[own], whole, interval[repeated]])
-    same = np.zeros(len(order), bool)
-    same[1:] = (whole[order[1:]] == whole[order[:-1]]) & (interval[repeated][order[1:]] == interval[repeated][order[:-1]])
-    first = np.ones(len(starts), bool)
-    first[repeated[order[same]]] = False
+    first = match_lengths(words, bounds, window) == 0
     begin = first.copy()
     begin[1:] &= ~first[:-1] | (segment[1:] != segment[:-1])
     at = np.flatnonzero(begin)
     count = np.diff(np.append(np.cumsum(first)[at] - 1, first.sum()))
-    return pa.table({"document": documents[segment[at]], "start": place[at].astype(np.int64), "count": count})
+    start = shard["start"].to_numpy()[segment[at]] + inner[at]
+    return pa.table({"document": shard["document"].to_numpy()[segment[at]], "start": start.astype(np.int64), "count": count})
 
 
 def covered(starts: np.ndarray, n: int, window: int) -> np.ndarray:

@@ -126,6 +126,25 @@ def test_common_phrase_in_varied_surroundings(spark):
     assert {r[0]: tuple(r[1:]) for r in out.collect()} == passages([r[:2] for r in data], 20)
 
 
+def test_match_lengths():
+    """The longest run up to each window's end that begins earlier, against all pairs of runs."""
+    rng = random.Random(5)
+    for _ in range(200):
+        window, kinds = rng.choice([1, 2, 3, 5]), rng.choice([1, 2, 3, 9])
+        parts = [[rng.randrange(kinds) for _ in range(rng.randint(window, 20))] for _ in range(rng.randint(1, 6))]
+        runs = {}
+        for i, part in enumerate(parts):
+            for start in range(len(part)):
+                for end in range(start + 1, len(part) + 1):
+                    runs.setdefault(tuple(part[start:end]), (i, start))
+        expected = [
+            max((n for n in range(window, min(2 * window, end) + 1) if runs[tuple(part[end - n : end])] < (i, end - n)), default=0)
+            for i, part in enumerate(parts) for end in range(window, len(part) + 1)
+        ]
+        bounds = np.cumsum([0] + [len(part) for part in parts])
+        assert passage_dedup.match_lengths(np.array(sum(parts, []), np.uint32), bounds, window).tolist() == expected
+
+
 def test_repeated_passages_of_odd_rows(spark):
     assert passage_dedup.remove_repeated_passages(frame(spark)).count() == len(rows())
     assert passage_dedup.remove_repeated_passages(frame(spark, [])).count() == 0
