@@ -6,6 +6,9 @@ against what was reported.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,25 +43,35 @@ def missing_measure_estimates(current: DataFrame) -> DataFrame:
     rows = rows.repartition("airport").withColumn("r", F.struct(*STAGED_MEASURES))
     own = Window.partitionBy("carrier", "airport").orderBy("at")
     near = Window.partitionBy("airport").orderBy("at", "carrier")
+    same_carrier = F.concat(
+        *[F.collect_list("r").over(own.rowsBetween(a, b)) for a, b in ((-3, -1), (1, 3))],
+        *[F.collect_list("r").over(own.rangeBetween(a, a)) for a in (-12, 12)],
+    )
+    # Reduced to medians before rows are sorted for the second window, which would carry all neighbours else.
+    rows = rows.select(*REPORT_KEY, "half", "at", "r", same_carrier.alias("own"))
+    rows = rows.select(*REPORT_KEY, "half", "at", "r", *[_median(F.col("own"), m).alias(f"own_{m}") for m in STAGED_MEASURES])
     found = rows.select(
         *REPORT_KEY,
         "half",
-        F.concat(
-            *[F.collect_list("r").over(own.rowsBetween(a, b)) for a, b in ((-3, -1), (1, 3))],
-            *[F.collect_list("r").over(own.rangeBetween(a, a)) for a in (-12, 12)],
-        ).alias("own"),
+        *[f"own_{m}" for m in STAGED_MEASURES],
         F.concat(*[F.collect_list("r").over(near.rowsBetween(a, b)) for a, b in ((-6, -1), (1, 6))]).alias("near"),
     )
     means = current.select((1 - half).alias("half"), *[_known(m).alias(m) for m in STAGED_MEASURES]).groupBy("half")
     means = means.agg(*[F.round(F.avg(m), 2).alias(f"mean_{m}") for m in STAGED_MEASURES])
     estimates = [
-        F.greatest(F.coalesce(_median(F.col("own"), m), _median(F.col("near"), m), F.col(f"mean_{m}"), F.lit(0.0)), F.lit(0.0)).alias(f"est_{m}")
+        F.greatest(F.coalesce(F.col(f"own_{m}"), _median(F.col("near"), m), F.col(f"mean_{m}"), F.lit(0.0)), F.lit(0.0)).alias(f"est_{m}")
         for m in STAGED_MEASURES
     ]
-    return found.join(means, "half", "left").select(*REPORT_KEY, *estimates)
+    # Two rows: without the hint, a join by half would gather all reports in two tasks.
+    return found.join(F.broadcast(means), "half", "left").select(*REPORT_KEY, *estimates)
 
 
 def fill_missing_measures(current: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Current rows as delivered, with estimates where one of the ten measures is NULL or NaN."""
+    """Current rows as delivered, with estimates where one of the ten measures is NULL or NaN.
+
+    Complete rows need no estimate and stay out of the join.
+    """
+    complete = reduce(and_, [_known(m).isNotNull() for m in STAGED_MEASURES])
     filled = {m: F.coalesce(_known(m), F.col(f"est_{m}")) for m in STAGED_MEASURES}
-    return current.join(estimates, REPORT_KEY).withColumns(filled).select(*current.columns)
+    gaps = current.where(~complete).join(estimates, REPORT_KEY).withColumns(filled)
+    return current.where(complete).unionByName(gaps.select(*current.columns))

@@ -22,3 +22,13 @@ def plan(df) -> str:
 def test_versions_are_merged_after_the_shuffle(spark):
     steps = plan(latest_per_key(spark.createDataFrame([(1, 1, 1.0)], "k INT, t INT, v DOUBLE"), ["k"], ["t"]))
     assert steps.rindex("Aggregate") < steps.index("Exchange")
+
+
+def test_estimates_are_not_gathered_by_half(spark):
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        steps = plan(imputation.missing_measure_estimates(tasks.current_rows(spark, data_dir("sf0.001"), lead=0)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert steps.count("hashpartitioning(half") == 1  # of the two means alone
