@@ -32,3 +32,11 @@ def test_estimates_are_not_gathered_by_half(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
     assert steps.count("hashpartitioning(half") == 1  # of the two means alone
+
+
+@pytest.mark.parametrize(
+    "job", ["cancellation_rate_model"]
+)
+def test_scores_come_from_stored_features(spark, job):
+    scores = getattr(tasks, job)(spark, data_dir("sf0.001"))
+    assert not [f for f in scores.inputFiles() if "delay_reports" in f]
