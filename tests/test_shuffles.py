@@ -35,7 +35,7 @@ def test_estimates_are_not_gathered_by_half(spark):
 
 
 @pytest.mark.parametrize(
-    "job", ["cancellation_rate_model", "delay_rate_forecast", "airport_profile_clusters"]
+    "job", ["cancellation_rate_model", "delay_rate_forecast", "airport_profile_clusters", "anomalous_report_detector"]
 )
 def test_scores_come_from_stored_features(spark, job):
     scores = getattr(tasks, job)(spark, data_dir("sf0.001"))
