@@ -42,8 +42,9 @@ def publish_star(current: DataFrame, root: str, match: str = star_plan.MATCH_ATT
     require_columns(current, RAW_COLUMNS)
     bid = new_build_id()
     out = build_dir(root, bid)
-    staged = star_plan.stage_raw(current)
-    rows = write_table(staged.rows, f"{out}/staged")
+    # Staged and quarantined rows both come from the stored current rows, so these are merged once.
+    staged = star_plan.stage_raw(write_table(current, f"{out}/current"))
+    rows = staged.rows
     carriers = write_table(star_plan.carrier_dimension(rows), f"{out}/carrier")
     airports = write_table(star_plan.airport_dimension(rows), f"{out}/airport")
     fact, dates = star_plan.flights_fact(

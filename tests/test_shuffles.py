@@ -34,6 +34,13 @@ def test_estimates_are_not_gathered_by_half(spark):
     assert steps.count("hashpartitioning(half") == 1  # of the two means alone
 
 
+def test_star_build_merges_reports_once(spark, scratch_dir):
+    root = f"{scratch_dir}/merged-once-{uuid.uuid4().hex[:8]}"
+    current = tasks.current_rows(spark, data_dir("sf0.001"), lead=0)
+    build, _ = publishing.publish_star(current, root)
+    assert spark.read.parquet(f"{root}/builds/{build}/current").count() == current.count()
+
+
 @pytest.mark.parametrize(
     "job", ["cancellation_rate_model", "delay_rate_forecast", "airport_profile_clusters", "anomalous_report_detector"]
 )
