@@ -351,10 +351,14 @@ FROM (SELECT airport, year, carrier, coalesce(sum(arr_flights), 0) AS flights FR
 
 
 def airport_carrier_count(current: DataFrame) -> DataFrame:
-    """Per airport and year: distinct carriers, distinct months and reports."""
-    return current.groupBy("airport", "year").agg(
-        F.countDistinct("carrier").alias("carriers"),
-        F.countDistinct("month").alias("months"),
+    """Per airport and year: distinct carriers, distinct months and reports.
+
+    An airport's year is gathered first and has few carriers and months, so sets of them stay small.
+    Counting distinct values of two columns would shuffle every report three times.
+    """
+    return current.repartition("airport", "year").groupBy("airport", "year").agg(
+        F.size(F.collect_set("carrier")).cast("long").alias("carriers"),
+        F.size(F.collect_set("month")).cast("long").alias("months"),
         F.count(F.lit(1)).alias("reports"),
     )
 

@@ -41,6 +41,11 @@ def test_star_build_merges_reports_once(spark, scratch_dir):
     assert spark.read.parquet(f"{root}/builds/{build}/current").count() == current.count()
 
 
+def test_carriers_are_counted_where_an_airports_year_is_gathered(spark):
+    steps = plan(tasks.airport_carrier_count(spark, data_dir("sf0.001")))
+    assert steps.rindex("ObjectHashAggregate") < steps.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "job", ["cancellation_rate_model", "delay_rate_forecast", "airport_profile_clusters", "anomalous_report_detector"]
 )
