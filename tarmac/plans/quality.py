@@ -467,14 +467,15 @@ def quality_reasons(reports: DataFrame, extracts: DataFrame) -> DataFrame:
 
 
 def raw_quality_quarantine(reports: DataFrame, extracts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write all raw rows to ``path``, parted into clean and quarantined ones; return both.
+    """Write clean and quarantined raw rows to tables of their own below ``path``; return both.
 
-    Rows are read and checked once. Quarantined rows come with the rules that they break.
+    Quarantined rows come with the rules that they break. Each table takes a pass over the raw
+    rows that holds none of them, where one write parted by the verdict would sort them all.
     """
     checked = quality_reasons(reports, extracts)
-    parted = write_table(checked.withColumn("quarantined", F.size("reasons") > 0), path, partition_by=["quarantined"])
-    clean = parted.where(~F.col("quarantined")).select(*reports.columns)
-    return clean, parted.where("quarantined").select(*REPORT_KEY, "extract_id", "reasons")
+    clean = write_table(checked.where(F.size("reasons") == 0).select(*reports.columns), f"{path}/clean")
+    quarantined = write_table(checked.where(F.size("reasons") > 0), f"{path}/quarantined")
+    return clean, quarantined.select(*REPORT_KEY, "extract_id", "reasons")
 
 
 # Shape, preview and order of the raw table.

@@ -46,6 +46,14 @@ def test_carriers_are_counted_where_an_airports_year_is_gathered(spark):
     assert steps.rindex("ObjectHashAggregate") < steps.index("Exchange")
 
 
+def test_clean_and_quarantined_rows_have_tables_of_their_own(spark, scratch_dir):
+    path, folder = f"{scratch_dir}/checked-{uuid.uuid4().hex[:8]}", data_dir("sf0.001")
+    reports = tables.delay_reports(spark, folder)
+    clean, quarantined = quality.raw_quality_quarantine(reports, tables.report_extracts(spark, folder), path)
+    assert sorted(os.listdir(path)) == ["clean", "quarantined"]
+    assert clean.count() + quarantined.count() == reports.count()
+
+
 @pytest.mark.parametrize(
     "job", ["cancellation_rate_model", "delay_rate_forecast", "airport_profile_clusters", "anomalous_report_detector"]
 )
