@@ -404,9 +404,14 @@ FROM (
 
 
 def duplicate_report_rows(reports: DataFrame) -> DataFrame:
-    """Raw rows delivered more than once with identical content in all 22 columns."""
+    """Raw rows delivered more than once with identical content in all 22 columns.
+
+    Few rows repeat, so they are counted after the shuffle, where a task holds its share of
+    the keys, and not in a table of nearly all rows of an input split before it.
+    """
     return (
-        reports.groupBy(*RAW_COLUMNS)
+        reports.repartition(*REPORT_KEY)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -54,6 +54,11 @@ def test_clean_and_quarantined_rows_have_tables_of_their_own(spark, scratch_dir)
     assert clean.count() + quarantined.count() == reports.count()
 
 
+def test_repeated_rows_are_counted_after_the_shuffle(spark):
+    steps = plan(tasks.duplicate_report_rows(spark, data_dir("sf0.001")))
+    assert steps.rindex("Aggregate") < steps.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "job", ["cancellation_rate_model", "delay_rate_forecast", "airport_profile_clusters", "anomalous_report_detector"]
 )
