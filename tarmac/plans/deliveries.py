@@ -47,7 +47,7 @@ def deliver_extracts(reports: DataFrame, extracts: DataFrame, root: str) -> list
     new = spark.read.schema(f"{CURRENT_SCHEMA}, period INT").parquet(f"{root}/versions/build={build}")
     periods = periods_of(new)
     valid = before.where(F.col("period").isin(periods)).join(withdrawn, "extract_id", "left_anti")
-    write_periods(newest_copies(valid.unionByName(new), lead=0), root, "current", build)
+    write_periods(newest_copies(valid.unionByName(new), lead=0, by_period=True), root, "current", build, gathered=True)
     commit_periods(spark, root, build, {"versions": periods, "current": periods, "withdrawals": [0]})
     return periods
 
@@ -69,7 +69,7 @@ def withdraw_extracts(spark: SparkSession, extracts: DataFrame, root: str) -> Da
     periods = periods_of(keys)
     before = current_table(spark, root).where(F.col("period").isin(periods)).select(*REPORT_KEY, F.col("extract_id").alias("old_extract_id"))
     valid = versions.where(F.col("period").isin(periods)).join(named, "extract_id", "left_anti")
-    write_periods(newest_copies(valid, lead=0), root, "current", build)
+    write_periods(newest_copies(valid, lead=0, by_period=True), root, "current", build, gathered=True)
     commit_periods(spark, root, build, {"current": periods, "withdrawals": [0]})
     after = current_table(spark, root).where(F.col("period").isin(periods)).select(*REPORT_KEY, F.col("extract_id").alias("new_extract_id"))
     action = (

@@ -57,6 +57,7 @@ def test_latest_per_key_brute_force(spark):
 
 def test_reports_read_only_their_columns(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else column lists are cut short
+    spark.catalog.clearCache()  # else rows that an earlier test cached are read in place of the table
     scan = tasks.carrier_on_time_rate(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     read = [line.split("ReadSchema: struct<")[1] for line in scan.splitlines() if "ReadSchema" in line and "arr_flights" in line]
     assert {c.split(":")[0] for c in read[0].rstrip(">").split(",")} == {

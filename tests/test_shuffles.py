@@ -10,7 +10,9 @@ import pytest
 from tarmac import tasks
 from tarmac.operators.latest import latest_per_key
 from tarmac.plans import imputation, publishing, quality
+from tarmac.plans.current import newest_copies
 from tarmac.sources import tables
+from tarmac.sources.periods import period
 from tests.conftest import data_dir
 
 
@@ -24,6 +26,13 @@ def test_versions_are_merged_after_the_shuffle(spark):
     assert steps.rindex("Aggregate") < steps.index("Exchange")
 
 
+def test_months_of_merged_reports_need_no_second_shuffle(spark):
+    rows = tasks.current_rows(spark, data_dir("sf0.001"), lead=0).withColumn("period", period())
+    steps = plan(newest_copies(rows, lead=0, by_period=True))
+    merged = steps[:steps.index("Exchange")]
+    assert merged.count("SortAggregate") == 2 and "Exchange hashpartitioning(period" in steps
+
+
 def test_estimates_are_not_gathered_by_half(spark):
     small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
