@@ -75,6 +75,27 @@ def sequence_ids(
     )
 
 
+def grouped_sequence_ids(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], sizes: DataFrame, id_col: str = "id"
+) -> DataFrame:
+    """``sequence_ids`` for an order that starts with ``groups``, such as month and carrier, whose number is bounded.
+
+    ``sizes`` has one row per group, with its number of rows as ``n``. A group starts after the rows of
+    all groups before it, so rows are neither sampled for range bounds nor checkpointed: they are shuffled once, by
+    the first of ``groups``. Values of ``groups`` must not be NULL.
+    """
+    earlier = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*groups, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__start"))
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*[_order_column(c) for c in order]))
+    return (
+        df.repartition(groups[0])
+        .withColumn("__position", position)
+        .join(F.broadcast(starts), [*groups])
+        .withColumn(id_col, F.col("__start") + F.col("__position"))
+        .drop("__start", "__position")
+    )
+
+
 def small_sequence_ids(
     df: DataFrame,
     order: Sequence[str | Column],

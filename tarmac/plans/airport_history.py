@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import label_city, label_name, label_parses, label_state
 from tarmac.functions.measures import clean_count
-from tarmac.operators.keys import sequence_ids
+from tarmac.operators.keys import grouped_sequence_ids, sequence_ids
 from tarmac.plans.current import month_start
 from tarmac.plans.star import carrier_dimension, date_dimension
 from tarmac.plans.star_sql import with_current
@@ -64,8 +64,11 @@ def history_star(current: DataFrame, materialize: Callable[[DataFrame], DataFram
         F.col("id").alias("airport_id"), F.col("airport").alias("code"), F.when(~first, F.col("valid_from")).alias("since"), F.col("valid_to").alias("until")
     )
     in_force = (F.col("since").isNull() | (month_start() >= F.col("since"))) & (F.col("until").isNull() | (month_start() < F.col("until")))
-    placed = materialize(current.join(spans, (F.col("airport") == F.col("code")) & in_force, "left").drop("code", "since", "until"))
-    rows = placed.where("airport_id is not null")
+    # Versions follow each other without a gap, so reports without one are those of codes that have none.
+    lost = current.join(spans, F.col("airport") == F.col("code"), "left_anti").withColumn("reason", F.lit("airport without a name"))
+    rows = materialize(current.join(spans, (F.col("airport") == F.col("code")) & in_force).select(
+        "year", "month", "carrier", "carrier_name", "airport_id", *[source for _, source in FACT_MEASURES]
+    ))
     carriers, dates = materialize(carrier_dimension(rows)), materialize(date_dimension(rows))
     names = carriers.select(F.col("id").alias("carrier_id"), F.col("carrier").alias("c"), F.col("carrier_name").alias("n"))
     months = dates.select(F.col("id").alias("date_id"), F.col("year").alias("y"), F.col("month").alias("m"))
@@ -73,8 +76,9 @@ def history_star(current: DataFrame, materialize: Callable[[DataFrame], DataFram
         months, (F.col("year") == F.col("y")) & (F.col("month") == F.col("m"))
     )
     facts = keyed.select("date_id", "carrier_id", "airport_id", *[clean_count(source).alias(name) for name, source in FACT_MEASURES])
-    numbered = sequence_ids(facts, ["date_id", "carrier_id", "airport_id"]).withColumn("id", F.col("id").cast("int"))
-    lost = placed.where("airport_id is null").drop("airport_id").withColumn("reason", F.lit("airport without a name"))
+    groups = ["date_id", "carrier_id"]
+    sizes = facts.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    numbered = grouped_sequence_ids(facts, groups, ["airport_id"], sizes).withColumn("id", F.col("id").cast("int"))
     return HistoryStar(carriers, airports, dates, materialize(numbered.select(*FACT_COLUMNS)), materialize(lost))
 
 
