@@ -48,12 +48,12 @@ def publish_star(current: DataFrame, root: str, match: str = star_plan.MATCH_ATT
     carriers = write_table(star_plan.carrier_dimension(rows), f"{out}/carrier")
     airports = write_table(star_plan.airport_dimension(rows), f"{out}/airport")
     fact, dates = star_plan.flights_fact(
-        rows, carriers, airports, match=match, materialize=lambda d: write_table(d, f"{out}/date")
+        rows, carriers, airports, match=match, materialize=lambda d: write_table(d, f"{out}/month_sizes")
     )
     written = {
         "carrier": carriers,
         "airport": airports,
-        "date": dates,
+        "date": write_table(dates, f"{out}/date"),
         # Parted by month, so that reports on some months read only their files.
         "flights": write_table(fact, f"{out}/flights", partition_by=["date_id"]),
         "quarantine": write_table(staged.quarantine, f"{out}/quarantine"),

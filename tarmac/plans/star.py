@@ -1,8 +1,7 @@
 """The star schema: staging, the carrier, airport and date dimensions, the flights fact.
 
 Dimension ids are dense 1..n in a fixed order and the fact's ids are 1..N in
-date order; all are assigned with ``sequence_ids``, which never gathers the rows
-in one task. Spark chooses how dimensions join the fact by their size at run time.
+date order; none of them is assigned by gathering the rows in one task. Spark chooses how dimensions join the fact by their size at run time.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import label_city, label_name, label_parses, label_state
 from tarmac.functions.measures import clean_count
-from tarmac.operators.keys import sequence_ids, small_sequence_ids
+from tarmac.operators.keys import grouped_sequence_ids, sequence_ids, small_sequence_ids
 from tarmac.plans.current import month_start
 from tarmac.schemas import FACT_COLUMNS, FACT_MEASURES, STAGED_COLUMNS
 
@@ -150,7 +149,8 @@ def flights_fact(
     state equal its code's dimension row; ``match='code'`` matches the code alone.
     Returns the fact and the date dimension built over the kept rows (or
     ``dates`` when given). With ``numbered=False`` the fact has no ``id``, which saves a
-    range-partitioned sort of all rows.
+    shuffle of all rows. ``materialize`` is applied to the number of kept rows of each month and
+    carrier, a small table from which the months and the first id of each group come.
     """
     carrier_dim = carriers.select(
         F.col("id").alias("carrier_id"), F.col("carrier").alias("_c"), F.col("carrier_name").alias("_cn")
@@ -161,17 +161,14 @@ def flights_fact(
         keyed["carrier"].eqNullSafe(carrier_dim["_c"]) & keyed["carrier_name"].eqNullSafe(carrier_dim["_cn"]),
         "inner",
     )
+    sizes = keyed.groupBy("year", "month", "carrier_id").agg(F.count(F.lit(1)).alias("n"))
+    if materialize is not None:
+        sizes = materialize(sizes)
     if dates is None:
-        dates = date_dimension(keyed)
-        if materialize is not None:
-            dates = materialize(dates)
+        dates = date_dimension(sizes)
     date_dim = dates.select(F.col("id").alias("date_id"), F.col("year").alias("_y"), F.col("month").alias("_m"))
-    keyed = keyed.join(
-        date_dim,
-        (keyed["year"] == date_dim["_y"]) & (keyed["month"] == date_dim["_m"]),
-        "inner",
-    )
-    cleaned = keyed.select(
+    same_month = (F.col("year") == F.col("_y")) & (F.col("month") == F.col("_m"))
+    cleaned = keyed.join(date_dim, same_month, "inner").select(
         "date_id",
         "carrier_id",
         "airport_id",
@@ -179,7 +176,7 @@ def flights_fact(
     )
     if not numbered:
         return cleaned.select(*FACT_COLUMNS[1:]), dates
-    fact = sequence_ids(cleaned, ["date_id", "carrier_id", "airport_id"]).select(
+    fact = grouped_sequence_ids(cleaned, ["date_id", "carrier_id"], ["airport_id"], sizes.join(date_dim, same_month)).select(
         F.col("id").cast("int").alias("id"), *FACT_COLUMNS[1:]
     )
     return fact, dates
@@ -209,17 +206,18 @@ def build_star(
     match: str = MATCH_ATTRIBUTES,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
     numbered: bool = True,
+    stored: bool = False,
 ) -> Star:
     """Stage the current rows and derive the three dimensions and the fact.
 
     ``materialize`` is applied to the staged rows and to each dimension before
     they are reused, so later steps read them instead of recomputing the whole
-    lineage (pass a function that writes a table and reads it back). ``numbered`` is passed on
-    to ``flights_fact``.
+    lineage (pass a function that writes a table and reads it back). Where ``current`` is ``stored``
+    already, staged rows are derived from it and not written once more. ``numbered`` is passed on to ``flights_fact``.
     """
     keep = materialize or (lambda df: df)
     staged = stage_raw(current)
-    rows = keep(staged.rows)
+    rows = staged.rows if stored else keep(staged.rows)
     carriers = keep(carrier_dimension(rows))
     airports = keep(airport_dimension(rows))
     fact, dates = flights_fact(rows, carriers, airports, match=match, materialize=keep, numbered=numbered)

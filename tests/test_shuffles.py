@@ -9,7 +9,7 @@ import pytest
 
 from tarmac import tasks
 from tarmac.operators.latest import latest_per_key
-from tarmac.plans import imputation, publishing, quality
+from tarmac.plans import airport_history, imputation, publishing, quality, star
 from tarmac.plans.current import newest_copies
 from tarmac.sources import tables
 from tarmac.sources.periods import period
@@ -50,6 +50,26 @@ def test_star_build_merges_reports_once(spark, scratch_dir):
     assert spark.read.parquet(f"{root}/builds/{build}/current").count() == current.count()
 
 
+def test_facts_are_numbered_with_one_shuffle_by_month(spark):
+    steps = plan(tasks.flights_fact(spark, data_dir("sf0.001")))
+    assert steps.count("hashpartitioning(date_id") == 1 and "rangepartitioning" not in steps
+
+
+def test_stored_reports_are_not_written_again(spark):
+    current, written = tasks.current_rows(spark, data_dir("sf0.001"), lead=0), []
+
+    def keep(df):
+        written.append(set(df.columns))
+        return df
+
+    star.build_star(current, materialize=keep, numbered=False, stored=True)
+    assert not [columns for columns in written if "arr_flights" in columns]
+    written.clear()
+    airport_history.history_star(current, keep)
+    # Only quarantined reports keep their labels beside their measures.
+    assert len([columns for columns in written if {"arr_flights", "airport_name"} <= columns]) == 1
+
+
 def test_carriers_are_counted_where_an_airports_year_is_gathered(spark):
     steps = plan(tasks.airport_carrier_count(spark, data_dir("sf0.001")))
     assert steps.rindex("ObjectHashAggregate") < steps.index("Exchange")
