@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from tarmac import tasks
-from tarmac.operators.latest import latest_per_key
+from tarmac.operators.latest import latest_per_key, partitions_in_memory
 from tarmac.plans import airport_history, imputation, publishing, quality, star
 from tarmac.plans.current import newest_copies
 from tarmac.sources import tables
@@ -26,6 +26,15 @@ def test_versions_are_merged_after_the_shuffle(spark):
     assert steps.rindex("Aggregate") < steps.index("Exchange")
 
 
+def test_large_inputs_are_merged_in_partitions_that_fit_memory(spark):
+    assert partitions_in_memory(spark.range(1_000)) is None
+    assert partitions_in_memory(spark.range(5_000_000)) == 21
+    assert partitions_in_memory(spark.range(1_000_000_000)) == 200
+    steps = plan(latest_per_key(spark.createDataFrame([(1, 1, 1.0)], "k INT, t INT, v DOUBLE"), ["k"], ["t"], partitions=21))
+    # Partitions asked for by number are not merged again.
+    assert steps.count("Exchange") == 1 and ", 21), REPARTITION_BY_NUM" in steps
+
+
 def test_months_of_merged_reports_need_no_second_shuffle(spark):
     rows = tasks.current_rows(spark, data_dir("sf0.001"), lead=0).withColumn("period", period())
     steps = plan(newest_copies(rows, lead=0, by_period=True))
