@@ -83,12 +83,15 @@ def grouped_sequence_ids(
     ``sizes`` has one row per group, with its number of rows as ``n``. A group starts after the rows of
     all groups before it, so rows are neither sampled for range bounds nor checkpointed: they are shuffled once, by
     the first of ``groups``. Values of ``groups`` must not be NULL.
+
+    The number of partitions is given, so that Spark doesn't merge them into ones too large to sort in memory.
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*groups, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__start"))
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*[_order_column(c) for c in order]))
     return (
-        df.repartition(groups[0])
+        df.repartition(n, groups[0])
         .withColumn("__position", position)
         .join(F.broadcast(starts), [*groups])
         .withColumn(id_col, F.col("__start") + F.col("__position"))

@@ -64,6 +64,11 @@ def test_facts_are_numbered_with_one_shuffle_by_month(spark):
     assert steps.count("hashpartitioning(date_id") == 1 and "rangepartitioning" not in steps
 
 
+def test_partitions_of_facts_are_not_merged(spark):
+    steps = plan(tasks.flights_fact(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in steps[steps.index("hashpartitioning(date_id"):].split("\n")[0]
+
+
 def test_stored_reports_are_not_written_again(spark):
     current, written = tasks.current_rows(spark, data_dir("sf0.001"), lead=0), []
 
